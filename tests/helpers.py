@@ -25,7 +25,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
+        return v if not math.isnan(v) else "nan"
     if isinstance(v, Decimal):
         return v.normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):
@@ -38,7 +38,20 @@ def norm_rows(rows) -> list[tuple]:
 
 
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), round(v, 4) if isinstance(v, float) else (v if v is not None else 0))
+                 for v in row)
+
+
+def _same(g, w) -> bool:
+    if len(g) != len(w):
+        return False
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def assert_same(spark_df, duck_rows, ordered: bool):
@@ -49,4 +62,4 @@ def assert_same(spark_df, duck_rows, ordered: bool):
         want = sorted(want, key=sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _same(g, w), (g, w)

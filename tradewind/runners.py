@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.plans import reports
+from tradewind.plans import customers, geography, operations, quality, reports, sales
 from tradewind.sources.catalog import open_dataset
 
 
@@ -74,3 +74,162 @@ def payment_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_orders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_orders_by_value(_db(spark, data_dir))
+
+
+# Sales, category and seller views.
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_revenue(_db(spark, data_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_monthly_revenue(_db(spark, data_dir))
+
+
+def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.seller_monthly_revenue(_db(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products_per_category(_db(spark, data_dir))
+
+
+def seller_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.seller_revenue_pareto(_db(spark, data_dir))
+
+
+def revenue_rollup_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_rollup_state_category(_db(spark, data_dir))
+
+
+def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.freight_share_by_category(_db(spark, data_dir))
+
+
+def seller_customer_state_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.seller_customer_state_flow(_db(spark, data_dir))
+
+
+def customer_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_state_summary(_db(spark, data_dir))
+
+
+def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_co_purchase_pairs(_db(spark, data_dir))
+
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.order_payment_reconciliation(_db(spark, data_dir))
+
+
+def installments_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.installments_by_payment_type(_db(spark, data_dir))
+
+
+def freight_by_weight_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.freight_by_weight_band(_db(spark, data_dir))
+
+
+def product_size_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_size_by_category(_db(spark, data_dir))
+
+
+def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_coverage(_db(spark, data_dir))
+
+
+# Order flow, delivery and review views.
+
+
+def status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.status_by_month(_db(spark, data_dir))
+
+
+def late_delivery_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.late_delivery_rate_by_state(_db(spark, data_dir))
+
+
+def delivery_milestone_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delivery_milestone_durations(_db(spark, data_dir))
+
+
+def orders_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.orders_by_weekday_hour(_db(spark, data_dir))
+
+
+def seller_dispatch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.seller_dispatch_performance(_db(spark, data_dir))
+
+
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.orders_without_items(_db(spark, data_dir))
+
+
+def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.customers_without_orders(_db(spark, data_dir))
+
+
+def sellers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.sellers_without_sales(_db(spark, data_dir))
+
+
+def review_score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.review_score_by_delivery_delay(_db(spark, data_dir))
+
+
+def review_answer_time_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.review_answer_time_by_score(_db(spark, data_dir))
+
+
+def review_comment_stats_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.review_comment_stats_by_score(_db(spark, data_dir))
+
+
+# Buyer behaviour.
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_buyers(_db(spark, data_dir))
+
+
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.purchase_gaps(_db(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(_db(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(_db(spark, data_dir))
+
+
+# Places and distances.
+
+
+def geolocation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.geolocation_dedup(_db(spark, data_dir))
+
+
+def zip_prefix_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.zip_prefix_centroids(_db(spark, data_dir))
+
+
+def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.seller_customer_distance(_db(spark, data_dir))
+
+
+def city_name_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.city_name_normalisation(_db(spark, data_dir))
+
+
+# Data quality.
+
+
+def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_rows_report(_db(spark, data_dir))
+
+
+def shared_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.shared_review_ids(_db(spark, data_dir))
