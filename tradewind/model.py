@@ -114,7 +114,6 @@ ORDER_REVIEWS = TableSpec(
     "order_reviews",
     (("review_id", S), ("order_id", S), ("review_score", I), ("review_comment_title", S),
      ("review_comment_message", S), ("review_creation_date", NTZ), ("review_answer_timestamp", NTZ)),
-    not_null=("review_id",),
     surrogate_key="id",
     multiline_text=True,
 )

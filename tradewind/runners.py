@@ -8,10 +8,18 @@ they wrap take already-opened tables and can be composed freely.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tradewind.model import TABLES
+from tradewind.operators import integrity
 from tradewind.plans import customers, geography, operations, quality, reports, sales
+from tradewind.session import work_path
+from tradewind.sources import catalog, csvio, loader
 from tradewind.sources.catalog import open_dataset
+from tradewind.sources.store import TableStore
 
 
 def _db(spark: SparkSession, data_dir: str):
@@ -233,3 +241,74 @@ def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.shared_review_ids(_db(spark, data_dir))
+
+
+# Integrity checks, catalog and exports.
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_not_null(_db(spark, data_dir))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_primary_keys(_db(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_db(spark, data_dir))
+
+
+def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.validate_constraints(_db(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.table_row_counts(_db(spark, data_dir))
+
+
+def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.dataset_schema(_db(spark, data_dir))
+
+
+# Parents whose deletion is checked: exact state or category values.
+RESTRICTED_DELETES = (
+    ("customers", "customer_state", "RR"),
+    ("sellers", "seller_state", "AC"),
+    ("products", "product_category_name", "consoles"),
+)
+
+
+def delete_restrict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = _db(spark, data_dir)
+    parts = []
+    for table, column, value in RESTRICTED_DELETES:
+        key = TABLES[table].primary_key[0]
+        doomed = db[table].filter(F.col(column) == value).select(key)
+        parts.append(integrity.delete_restrict_check(db, table, doomed))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_default_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the default report batch as CSV exports; rows written per report."""
+    out = work_path(spark, "exports")
+    results = reports.run_reports(_db(spark, data_dir))
+    counts = []
+    for name, df in results.items():
+        csvio.export_csv(df, f"{out}/{name}")
+        written = csvio.read_export(spark, f"{out}/{name}", df.columns).count()
+        counts.append((name, written))
+    return spark.createDataFrame(counts, "report string, n_rows bigint")
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the reviews table twice to one place and read the export back."""
+    reviews = _db(spark, data_dir)["order_reviews"]
+    out = work_path(spark, "export")
+    csvio.export_csv(reviews, out)
+    csvio.export_csv(reviews, out)
+    return csvio.read_export(spark, out, reviews.columns)
+
+
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables into a fresh store, quarantining rows that break a rule."""
+    store = TableStore(spark, work_path(spark, "quarantine-load"))
+    return loader.load_with_quarantine(spark, _db(spark, data_dir), store)
