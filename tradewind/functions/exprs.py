@@ -89,3 +89,27 @@ def category_labels(products: DataFrame, lookup: DataFrame) -> DataFrame:
 def key_text(cols: list[str]) -> Column:
     """Key columns as text joined by '|', NULL parts as empty strings."""
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """A zone-free wall-clock time as the instant with the same UTC reading.
+
+    Event-time operators (watermarks, windows) need instants; mapping by
+    arithmetic rather than a cast keeps the result independent of the
+    session time zone and of daylight saving.
+    """
+    micros = (seconds_between(_col(ts), _epoch_ntz()) * F.lit(1000000)).cast("bigint")
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    us = F.unix_micros(_col(ts))
+    day_us = F.lit(86400000000)
+    days = F.floor(us / day_us)
+    rest = (us - days * day_us).cast("decimal(20,0)") / F.lit(1000000)
+    return _epoch_ntz() + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))

@@ -22,6 +22,9 @@ LINE = "__line"
 _FILE = "__file"
 _SEQ = "__seq"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Reader null marker.  The parser yields it for an unquoted empty field, so
+# such fields become NULL while a quoted empty field stays the empty string.
+NULL_MARK = "\u0000"
 
 
 def sniff_line_separator(spark: SparkSession, path: str, probe_bytes: int = 65536) -> str:
@@ -58,6 +61,7 @@ def read_csv_strings(spark: SparkSession, spec: TableSpec, path: str,
            .option("multiLine", spec.multiline_text if multiline is None else multiline)
            .option("escape", '"').option("lineSep", sep).option("encoding", "UTF-8")
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_RECORD)
+           .option("nullValue", NULL_MARK)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     tagged = (raw.withColumn(_FILE, F.input_file_name())
@@ -133,7 +137,7 @@ def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     """Read an export back as text columns, in written order."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     raw = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-           .option("escape", '"').option("lineSep", "\n")
+           .option("escape", '"').option("lineSep", "\n").option("nullValue", NULL_MARK)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path)
            .withColumn(_FILE, F.input_file_name()).withColumn(_SEQ, F.monotonically_increasing_id()))
