@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tradewind.model import TABLES
 from tradewind.operators import integrity
-from tradewind.plans import customers, geography, operations, quality, reports, sales
+from tradewind.plans import customers, estimates, geography, models, network, operations, quality, reports, sales
 from tradewind.session import work_path
 from tradewind.sources import catalog, csvio, loader
 from tradewind.sources.catalog import open_dataset
+from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
+from tradewind.sources.catalog import table_path
 from tradewind.sources.store import TableStore
 
 
@@ -312,3 +314,48 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables into a fresh store, quarantining rows that break a rule."""
     store = TableStore(spark, work_path(spark, "quarantine-load"))
     return loader.load_with_quarantine(spark, _db(spark, data_dir), store)
+
+
+# Estimates, samples, networks and models.
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_by_month(_db(spark, data_dir))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_price_quantiles_by_category(_db(spark, data_dir))
+
+
+def approx_heavy_hitter_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_sellers(_db(spark, data_dir))
+
+
+def sampled_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sampled_revenue_by_state(_db(spark, data_dir))
+
+
+def buyer_seller_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.buyer_seller_components(_db(spark, data_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(_db(spark, data_dir))
+
+
+def predict_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_review_score(_db(spark, data_dir))
+
+
+def predict_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_late_delivery(_db(spark, data_dir))
+
+
+def forecast_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_monthly_orders(_db(spark, data_dir))
+
+
+def sample_order_items(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of item rows."""
+    rows = read_with_row_identity(spark, table_path(data_dir, "order_items"), TABLES["order_items"].schema)
+    return bernoulli_rows(rows, fraction, seed)
