@@ -10,17 +10,22 @@ so a bad field is reported instead of silently reinterpreted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.model import TableSpec
 from tradewind.operators.ranking import with_position
+from tradewind.session import work_path
 
 BAD_RECORD = "__bad_record"
 LINE = "__line"
 _FILE = "__file"
+_BLOCK = "__block"
 _SEQ = "__seq"
+# Above this many file splits the split offsets are not broadcast and lines
+# are numbered by a range-partitioned sort instead (about 150 bytes a split).
+MAX_BROADCAST_SPLITS = 200_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Reader null marker.  The parser yields it for an unquoted empty field, so
 # such fields become NULL while a quoted empty field stays the empty string.
@@ -51,7 +56,14 @@ def sniff_line_separator(spark: SparkSession, path: str, probe_bytes: int = 6553
 def read_csv_strings(spark: SparkSession, spec: TableSpec, path: str,
                      multiline: bool | None = None) -> DataFrame:
     """Raw CSV as strings bound by position, with a corrupt-record column
-    and the 1-based data line number in file-name order."""
+    and the 1-based data line number in file order."""
+    return number_lines(read_csv_tagged(spark, spec, path, multiline))
+
+
+def read_csv_tagged(spark: SparkSession, spec: TableSpec, path: str,
+                    multiline: bool | None = None) -> DataFrame:
+    """Raw CSV strings plus the file, split and sequence tags that
+    :func:`number_lines` turns into line numbers (for staging first)."""
     names = spec.column_names
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names]
                           + [T.StructField(BAD_RECORD, T.StringType(), True)])
@@ -64,9 +76,35 @@ def read_csv_strings(spark: SparkSession, spec: TableSpec, path: str,
            .option("nullValue", NULL_MARK)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
-    tagged = (raw.withColumn(_FILE, F.input_file_name())
-              .withColumn(_SEQ, F.monotonically_increasing_id()))
-    return with_position(tagged, [F.col(_FILE), F.col(_SEQ)], out=LINE).drop(_FILE, _SEQ)
+    return _tag(raw)
+
+
+def _tag(raw: DataFrame) -> DataFrame:
+    """Add each row's file, split start and a sequence number within its task."""
+    return raw.select("*", F.col("_metadata.file_path").alias(_FILE),
+                      F.col("_metadata.file_block_start").alias(_BLOCK),
+                      F.monotonically_increasing_id().alias(_SEQ))
+
+
+def number_lines(tagged: DataFrame) -> DataFrame:
+    """1-based data line numbers in (file path, position in file) order.
+
+    A split's rows carry consecutive sequence numbers, so a row's line is
+    the number of rows in earlier splits plus its place in its own split.
+    Only one row per split is aggregated; the rows themselves are never
+    sorted or shuffled unless there are too many splits to broadcast.
+    """
+    splits = (tagged.groupBy(_FILE, _BLOCK)
+              .agg(F.min(_SEQ).alias("__first"), F.count(F.lit(1)).alias("__n")))
+    if splits.count() > MAX_BROADCAST_SPLITS:
+        return with_position(tagged, [F.col(_FILE), F.col(_BLOCK), F.col(_SEQ)], out=LINE).drop(
+            _FILE, _BLOCK, _SEQ)
+    earlier = Window.orderBy(_FILE, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(_FILE, _BLOCK, "__first",
+                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    return (tagged.join(F.broadcast(offsets), [_FILE, _BLOCK])
+            .withColumn(LINE, F.col(_SEQ) - F.col("__first") + F.col("__before") + F.lit(1))
+            .drop(_FILE, _BLOCK, _SEQ, "__first", "__before"))
 
 
 def _fits(raw: Column, t: T.DataType, max_chars: int | None = None) -> Column:
@@ -139,17 +177,23 @@ def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     raw = (spark.read.schema(schema).option("header", True).option("multiLine", True)
            .option("escape", '"').option("lineSep", "\n").option("nullValue", NULL_MARK)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path)
-           .withColumn(_FILE, F.input_file_name()).withColumn(_SEQ, F.monotonically_increasing_id()))
-    return with_position(raw, [F.col(_FILE), F.col(_SEQ)], out=LINE).orderBy(LINE).drop(_FILE, _SEQ, LINE)
+           .csv(path))
+    return number_lines(_tag(raw)).orderBy(LINE).drop(LINE)
 
 
 def check_csv_types(spark: SparkSession, files: dict[str, tuple[TableSpec, str]]) -> DataFrame:
     """``table, line, column, value`` for every misfit field or misshapen line
-    of the given CSV files (``table -> (spec, path)``)."""
-    parts = [type_problems(read_csv_strings(spark, spec, path), spec)
-             .select(F.lit(table).alias("table"), "line", "column", "value")
-             for table, (spec, path) in files.items()]
+    of the given CSV files (``table -> (spec, path)``).
+
+    Each file is parsed once into a staging folder under the checkpoint
+    root; the checks then read the staged strings.
+    """
+    parts = []
+    for table, (spec, path) in files.items():
+        staged = work_path(spark, f"csv-check-{table}")
+        read_csv_tagged(spark, spec, path).write.parquet(staged)
+        parts.append(type_problems(number_lines(spark.read.parquet(staged)), spec)
+                     .select(F.lit(table).alias("table"), "line", "column", "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tradewind.model import LOAD_ORDER, TABLES, TableSpec, foreign_keys_of
 from tradewind.operators.integrity import duplicate_keys, missing_parents, null_violations
 from tradewind.operators.ranking import with_input_position
-from tradewind.sources.csvio import LINE, read_csv_strings, type_problems, typed
+from tradewind.sources.csvio import LINE, number_lines, read_csv_tagged, type_problems, typed
 from tradewind.sources.store import TableStore, stored_schema
 
 LOADED, SKIPPED, FAILED, NOT_TRIED = "loaded", "skipped", "failed", "not_tried"
@@ -65,8 +65,8 @@ def batch_problems(store: TableStore, spec: TableSpec, raw: DataFrame, batch: Da
 def load_table(spark: SparkSession, store: TableStore, spec: TableSpec, path: str) -> TableOutcome:
     """Parse, stage, check and (if clean) publish one table's CSV as an append."""
     staging = f"{store.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
-    read_csv_strings(spark, spec, path).write.parquet(staging)
-    raw = spark.read.parquet(staging)
+    read_csv_tagged(spark, spec, path).write.parquet(staging)
+    raw = number_lines(spark.read.parquet(staging))
     batch = typed(raw, spec)
     problems = batch_problems(store, spec, raw, batch)
     if any(problems.values()):
