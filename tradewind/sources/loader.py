@@ -40,26 +40,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _any(df: DataFrame) -> int:
-    return df.limit(1).count()
-
-
 def batch_problems(store: TableStore, spec: TableSpec, raw: DataFrame, batch: DataFrame) -> dict[str, int]:
-    """Counts (capped at 1 per kind) of the reasons a batch must be rejected."""
-    found = {"type": _any(type_problems(raw, spec))}
+    """Which kinds of problem a batch has (1 if any), found in one Spark job."""
+    checks = {"type": type_problems(raw, spec)}
     if spec.required:
-        found["not_null"] = _any(null_violations(batch, spec.name, list(spec.required),
-                                                 list(spec.primary_key) or list(spec.required)))
+        checks["not_null"] = null_violations(batch, spec.name, list(spec.required),
+                                             list(spec.primary_key) or list(spec.required))
     if spec.primary_key:
         key = list(spec.primary_key)
-        found["duplicate_key"] = _any(duplicate_keys(batch.select(*key), key))
-        stored = store.read(spec).select(*key)
-        found["stored_key"] = _any(batch.select(*key).join(stored, key, "left_semi"))
+        checks["duplicate_key"] = duplicate_keys(batch.select(*key), key)
+        checks["stored_key"] = batch.select(*key).join(store.read(spec).select(*key), key, "left_semi")
     for fk in foreign_keys_of(spec.name):
-        if fk.deferred:
-            continue
-        found[f"fk:{fk.name}"] = _any(missing_parents(batch, store.read(fk.parent), fk))
-    return found
+        if not fk.deferred:
+            checks[f"fk:{fk.name}"] = missing_parents(batch, store.read(fk.parent), fk)
+    flags = [df.limit(1).select(F.lit(kind).alias("kind")) for kind, df in checks.items()]
+    union = flags[0]
+    for f in flags[1:]:
+        union = union.unionByName(f)
+    found = {r.kind for r in union.collect()}
+    return {kind: int(kind in found) for kind in checks}
 
 
 def load_table(spark: SparkSession, store: TableStore, spec: TableSpec, path: str) -> TableOutcome:
@@ -135,6 +134,7 @@ def append_reviews(store: TableStore, reviews: DataFrame) -> None:
 # Loading with a quarantine instead of all-or-nothing.
 
 NULL_REQUIRED, DUPLICATE_KEY, MISSING_PARENT, KEPT = "null_required", "duplicate_key", "missing_parent", "kept"
+REASON = "__reason"
 
 
 def _split_duplicates(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -163,39 +163,49 @@ def load_with_quarantine(spark: SparkSession, db: dict[str, DataFrame], store: T
     Reasons, first match wins: ``null_required`` (a primary key or NOT NULL
     column is NULL), ``duplicate_key`` and ``missing_parent`` (a non-NULL
     foreign key with no kept parent; the category key is not checked).
+    Each table is decided in one pass and staged once with its reason, then
+    split into the kept table and the quarantine.
     """
-    quarantine_parts = []
     for spec in LOAD_ORDER:
-        df = db[spec.name].select(*spec.column_names)
-        rejected = []
+        cols = spec.column_names
+        df = db[spec.name].select(*cols)
+        parts = []
         if spec.required:
             null_any = F.lit(False)
             for c in spec.required:
                 null_any = null_any | F.col(c).isNull()
-            rejected.append((NULL_REQUIRED, df.filter(null_any)))
+            parts.append(df.filter(null_any).withColumn(REASON, F.lit(NULL_REQUIRED)))
             df = df.filter(~null_any)
         if spec.primary_key:
             df, dups = _split_duplicates(df, list(spec.primary_key))
-            rejected.append((DUPLICATE_KEY, dups))
-        for fk in foreign_keys_of(spec.name):
-            if fk.deferred:
-                continue
-            parents = store.read(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).distinct()
-            orphan = F.col(fk.column).isNotNull()
-            lacking = df.filter(orphan).join(parents, fk.column, "left_anti")
-            rejected.append((MISSING_PARENT, lacking))
-            df = df.filter(~orphan).unionByName(df.filter(orphan).join(parents, fk.column, "left_semi"))
+            parts.append(dups.withColumn(REASON, F.lit(DUPLICATE_KEY)))
+        checks = [fk for fk in foreign_keys_of(spec.name) if not fk.deferred]
+        if checks:
+            lacking = F.lit(False)
+            for i, fk in enumerate(checks):
+                parents = (store.read(fk.parent).select(F.col(fk.parent_column).alias(f"__p{i}"))
+                           .distinct().withColumn(f"__has{i}", F.lit(True)))
+                df = df.join(parents, F.col(fk.column) == F.col(f"__p{i}"), "left").drop(f"__p{i}")
+                lacking = lacking | (F.col(fk.column).isNotNull() & F.col(f"__has{i}").isNull())
+            df = df.withColumn(REASON, F.when(lacking, F.lit(MISSING_PARENT)))
+            df = df.drop(*[f"__has{i}" for i in range(len(checks))])
+        else:
+            df = df.withColumn(REASON, F.lit(None).cast("string"))
+        decided = df
+        for part in parts:
+            decided = decided.unionByName(part)
+        staged = f"{store.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
+        decided.write.parquet(staged)
+        decided = spark.read.parquet(staged)
+        kept = decided.filter(F.col(REASON).isNull()).select(*cols)
         if spec.surrogate_key:
-            start = _next_id(store, spec)
-            df = with_input_position(df, out=spec.surrogate_key, start=start)
-        store.write(spec.name, df.select(*[f.name for f in stored_schema(spec).fields]), append=True)
-        for reason, rows in rejected:
-            quarantine_parts.append(rows.select(F.lit(spec.name).alias("table"), F.lit(reason).alias("reason"),
-                                                F.to_json(F.struct(*spec.column_names)).alias("record")))
-    quarantine = quarantine_parts[0]
-    for q in quarantine_parts[1:]:
-        quarantine = quarantine.unionByName(q)
-    store.write("quarantine", quarantine, append=True)
+            kept = with_input_position(kept, out=spec.surrogate_key, start=_next_id(store, spec))
+        store.write(spec.name, kept.select(*[f.name for f in stored_schema(spec).fields]), append=True)
+        rejected = decided.filter(F.col(REASON).isNotNull()).select(
+            F.lit(spec.name).alias("table"), F.col(REASON).alias("reason"),
+            F.to_json(F.struct(*cols)).alias("record"))
+        store.write("quarantine", rejected, append=True)
+        _remove(spark, staged)
     q = store.read("quarantine", schema="table string, reason string, record string")
     rejected_counts = q.groupBy("table", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
     kept_counts = None
