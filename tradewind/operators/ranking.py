@@ -46,23 +46,30 @@ def with_position(df: DataFrame, order_by: list[Column], out: str = "position",
     over all rows.  ``count_col``, if given, receives the number of rows.
     ``order_by`` must be a total order (end it with a unique key) for the
     result to be reproducible.
+
+    Positions need no further shuffle: a sequence number taken right after
+    the sort already counts rows in order within each partition.  Running
+    sums use a window per partition.
     """
     running = running or {}
-    sorted_rows = _stable(df.orderBy(*order_by).withColumn(_PID, F.spark_partition_id()))
+    sorted_rows = _stable(df.orderBy(*order_by).withColumn(_PID, F.spark_partition_id())
+                          .withColumn(_SEQ, F.monotonically_increasing_id()))
     measures: dict[str, Column] = {"__n": F.count(F.lit(1))}
     for outcol, value in running.items():
         measures[f"__s_{outcol}"] = F.sum(value)
     offsets = _offsets(sorted_rows, measures)
-    w = Window.partitionBy(_PID).orderBy(*order_by)
-    wrun = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = F.col(_SEQ) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     out_df = sorted_rows.join(offsets, _PID)
-    out_df = out_df.withColumn(out, F.row_number().over(w) + F.col("__n_before") + F.lit(start - 1))
-    for outcol, value in running.items():
-        out_df = (out_df.withColumn(outcol, F.sum(value).over(wrun) + F.col(f"__s_{outcol}_before"))
-                  .withColumnRenamed(f"__s_{outcol}_all", f"{outcol}_total"))
+    out_df = out_df.withColumn(out, local + F.col("__n_before") + F.lit(start))
+    if running:
+        wrun = (Window.partitionBy(_PID).orderBy(_SEQ)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        for outcol, value in running.items():
+            out_df = (out_df.withColumn(outcol, F.sum(value).over(wrun) + F.col(f"__s_{outcol}_before"))
+                      .withColumnRenamed(f"__s_{outcol}_all", f"{outcol}_total"))
     if count_col:
         out_df = out_df.withColumnRenamed("__n_all", count_col)
-    drop = [_PID] + [f"{k}_before" for k in measures] + [f"{k}_all" for k in measures]
+    drop = [_PID, _SEQ] + [f"{k}_before" for k in measures] + [f"{k}_all" for k in measures]
     return out_df.drop(*drop)
 
 
