@@ -98,3 +98,24 @@ def test_store_hides_unpublished_segments(spark, tmp_path):
     assert store.read("customers").count() == 5
     store.truncate("customers")
     assert store.read("customers").count() == 0
+
+
+def test_delete_rows_follows_rules(spark):
+    import pytest
+    db = dataset(spark)
+    with pytest.raises(integrity.DeleteRestricted) as blocked:
+        integrity.delete_rows(db, "customers", spark.createDataFrame([("c1",)], "customer_id string"))
+    assert sorted(r.child_key for r in blocked.value.blockers.collect()) == ["o1", "o6"]
+    changed = integrity.delete_rows(db, "order_headers", spark.createDataFrame([("o1",)], "order_id string"))
+    assert changed["order_items"].count() == 4 and changed["order_headers"].count() == 5
+    changed = integrity.delete_rows(db, "product_category_name_translation",
+                                    spark.createDataFrame([("jogos",)], "product_category_name string"))
+    assert changed["products"].filter("product_id = 'p1'").first().product_category_name is None
+
+
+def test_primary_key_against_stored_rows(spark):
+    db = dataset(spark)
+    batch = spark.createDataFrame([("c1", None, None, None, None), ("c9", None, None, None, None)],
+                                  db["customers"].schema)
+    got = [tuple(r) for r in integrity.check_primary_key(batch, ["customer_id"], db["customers"]).collect()]
+    assert got == [("c1", 2)]

@@ -107,3 +107,10 @@ def test_bernoulli_sample_is_split_independent(spark, tmp_path):
     n, p = 200000, 0.01
     sd = (n * p * (1 - p)) ** 0.5
     assert abs(len(a) - n * p) <= 4 * sd
+
+
+def test_assign_surrogate_key(spark):
+    from tradewind.operators.ranking import assign_surrogate_key
+    df = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)], "k string").repartition(5)
+    got = assign_surrogate_key(df, "id", 10, [F.asc("k")]).collect()
+    assert sorted((r.id, r.k) for r in got) == [(10 + i, f"k{i:03d}") for i in range(50)]

@@ -119,3 +119,16 @@ def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str],
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(use_boundary, F.col(f"__before.__c_{c}")).otherwise(F.col(f"{prefix}{c}")))
     return joined.drop(_PID, "__first", "__before")
+
+
+def assign_surrogate_key(df: DataFrame, name: str = "id", start: int = 1,
+                         order_by: list[Column] | None = None) -> DataFrame:
+    """Unique, gap-free, increasing ids from ``start``.
+
+    Without ``order_by`` ids follow the input order (file order for a single
+    file); with it they follow that total order, so they are reproducible
+    whatever the partitioning.
+    """
+    if order_by:
+        return with_position(df, order_by, out=name, start=start)
+    return with_input_position(df, out=name, start=start)

@@ -121,13 +121,6 @@ class TableStore:
         segs = self.segments(name)
         return self.spark.read.parquet(*segs).count() if segs else 0
 
-    def remove_unlisted(self, name: str, made: list[str]) -> None:
-        """Delete segments this run wrote but did not publish."""
-        listed = set(self.segments(name))
-        for seg in made:
-            if seg not in listed:
-                self._fs.delete(self._Path(seg), True)
-
 
 def stored_schema(spec: TableSpec):
     """The stored schema: declared columns, with the surrogate id first."""
