@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.exprs import exact_mean, rounded_ratio, seconds_between
 from tradewind.functions.geo import haversine_km
 
 def N():
@@ -106,3 +107,48 @@ def city_name_normalisation(db) -> DataFrame:
     return (keyed.join(canonical, same_place)
             .select("source", "city", F.col("raw_state").alias("state"), "city_key",
                     "canonical_city", F.col("n_rows").cast("bigint").alias("n_rows")))
+
+
+# Distance bands in km: (upper bound exclusive, label).
+DISTANCE_BANDS = ((100, "<100"), (500, "100-499"), (1000, "500-999"), (2000, "1000-1999"))
+DISTANCE_TOP = ">=2000"
+
+
+def delivery_time_by_distance_band(db) -> DataFrame:
+    """Delivered orders, mean days to deliver and late share by the longest
+    seller-to-customer distance of the order.
+
+    Orders need purchase, delivery and estimated dates; the band is
+    'unknown' when the customer or a seller has no zip centroid.
+    """
+    centroids = zip_prefix_centroids(db).select("zip_prefix", "lat", "lng")
+    o = db["order_headers"]
+    delivered = (o.filter(F.col("order_purchase_timestamp").isNotNull()
+                          & F.col("order_delivered_customer_date").isNotNull()
+                          & F.col("order_estimated_delivery_date").isNotNull())
+                 .select("order_id", "customer_id",
+                         seconds_between("order_delivered_customer_date", "order_purchase_timestamp").alias("span"),
+                         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+                         .cast("int").alias("late")))
+    customers = db["customers"].select("customer_id", F.col("customer_zip_code_prefix").alias("c_zip"))
+    sellers = db["sellers"].select("seller_id", F.col("seller_zip_code_prefix").alias("s_zip"))
+    c = centroids.select(F.col("zip_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
+    s = centroids.select(F.col("zip_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    legs = (db["order_items"].select("order_id", "seller_id").distinct()
+            .join(sellers, "seller_id", "left").join(s, "s_zip", "left")
+            .join(db["order_headers"].select("order_id", "customer_id").join(customers, "customer_id")
+                  .join(c, "c_zip", "left"), "order_id")
+            .select("order_id", haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+                    .alias("km")))
+    per_order = legs.groupBy("order_id").agg(
+        F.max("km").alias("km"), F.sum(F.col("km").isNull().cast("int")).alias("unknown"))
+    km = F.col("km")
+    band = F.when((F.col("unknown") > 0) | km.isNull(), "unknown")
+    for edge, label in DISTANCE_BANDS:
+        band = band.when(km < edge, label)
+    band = band.otherwise(DISTANCE_TOP)
+    return (delivered.join(per_order, "order_id").groupBy(band.alias("distance_band"))
+            .agg(N().alias("n_orders"),
+                 exact_mean("span", 6, 86400, "decimal(20,2)").alias("avg_days"),
+                 F.sum("late").cast("bigint").alias("n_late"))
+            .withColumn("late_pct", rounded_ratio(F.col("n_late") * 100, "n_orders", out_type="decimal(10,2)")))

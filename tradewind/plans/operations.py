@@ -1,4 +1,5 @@
-"""Order flow, delivery, dispatch and review reports, and orphan listings."""
+"""Order flow, delivery, dispatch and review reports, seller ratings and
+orphan listings."""
 
 from __future__ import annotations
 
@@ -148,3 +149,20 @@ def review_comment_stats_by_score(db) -> DataFrame:
                  F.sum("m").cast("bigint").alias("n_message"),
                  exact_mean("chars", 0, out_type="decimal(20,2)").alias("avg_message_chars"),
                  F.max("chars").cast("int").alias("max_message_chars")))
+
+
+def seller_rating_trend(db) -> DataFrame:
+    """Reviews and mean score per seller and review month.
+
+    A review rates an order, so it counts once for each seller with items
+    in that order (not once per item).
+    """
+    sellers_of_order = db["order_items"].select("order_id", "seller_id").distinct()
+    reviews = (db["order_reviews"].filter(F.col("order_id").isNotNull())
+               .groupBy("order_id", month_start("review_creation_date").alias("month"))
+               .agg(N().alias("n"), F.count("review_score").alias("k"),
+                    F.sum(F.col("review_score").cast("bigint")).alias("s")))
+    return (reviews.join(sellers_of_order, "order_id").groupBy("seller_id", "month")
+            .agg(F.sum("n").cast("bigint").alias("n_reviews"), F.sum("s").alias("s"), F.sum("k").alias("k"))
+            .select("seller_id", "month", "n_reviews",
+                    rounded_ratio("s", "k", out_type="decimal(10,2)").alias("avg_score")))

@@ -359,3 +359,11 @@ def sample_order_items(spark: SparkSession, data_dir: str, fraction: float = 0.0
     """A reproducible 1% Bernoulli sample of item rows."""
     rows = read_with_row_identity(spark, table_path(data_dir, "order_items"), TABLES["order_items"].schema)
     return bernoulli_rows(rows, fraction, seed)
+
+
+def seller_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.seller_rating_trend(_db(spark, data_dir))
+
+
+def delivery_time_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.delivery_time_by_distance_band(_db(spark, data_dir))
