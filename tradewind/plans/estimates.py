@@ -8,7 +8,7 @@ and merged, never gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions.exprs import category_labels, month_start
@@ -46,12 +46,10 @@ def approx_heavy_hitter_sellers(db, share: float = 0.01) -> DataFrame:
     of one row per seller and partition; the counts are therefore exact,
     well within any heavy-hitter error bound.
     """
-    per_seller = db["order_items"].groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_items"))
-    # One row per seller reaches this window.
-    total = F.sum("approx_items").over(Window.partitionBy())
-    return (per_seller.withColumn("__total", total)
-            .filter(F.col("approx_items") >= F.col("__total") * F.lit(share))
-            .drop("__total"))
+    items = db["order_items"]
+    total = items.count()
+    per_seller = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_items"))
+    return per_seller.filter(F.col("approx_items") >= F.lit(total * share))
 
 
 def sampled_revenue_by_state(db, fraction: float = 0.05, seed: int = 7) -> DataFrame:
