@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,30 @@ from pyspark.sql.utils import AnalysisException
 
 from tradewind.model import LOAD_ORDER, TABLES, TableSpec, spark_type_name
 
-Dataset = dict  # table name -> DataFrame
+
+
+class Dataset(Mapping):
+    """The marketplace tables by name, each read on first use.
+
+    A job touching three tables lists and reads only those three folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if name not in TABLES:
+                raise KeyError(name)
+            self._tables[name] = read_table(self._spark, self._root, TABLES[name])
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,18 +51,18 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
         raise
 
 
-def open_dataset(spark: SparkSession, root: str, register_views: bool = True) -> Dataset:
-    """All nine tables keyed by name, also registered as temporary views."""
-    db = {spec.name: read_table(spark, root, spec) for spec in LOAD_ORDER}
+def open_dataset(spark: SparkSession, root: str, register_views: bool = False) -> Dataset:
+    """All nine tables keyed by name; optionally registered as SQL views."""
+    db = Dataset(spark, root)
     if register_views:
-        for name, df in db.items():
-            df.createOrReplaceTempView(name)
+        for name in TABLES:
+            db[name].createOrReplaceTempView(name)
     return db
 
 
 def dataset_schema(db: Dataset) -> DataFrame:
     """One row per column of each table: table, position, column, spark_type."""
-    spark = next(iter(db.values())).sparkSession
+    spark = db["customers"].sparkSession
     rows = []
     for spec in LOAD_ORDER:
         df = db.get(spec.name)
