@@ -114,3 +114,27 @@ def test_assign_surrogate_key(spark):
     df = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)], "k string").repartition(5)
     got = assign_surrogate_key(df, "id", 10, [F.asc("k")]).collect()
     assert sorted((r.id, r.k) for r in got) == [(10 + i, f"k{i:03d}") for i in range(50)]
+
+
+def test_co_purchase_pairs_pruned_and_exact(spark):
+    from collections import Counter
+    from itertools import combinations
+    from decimal import Decimal
+    from tradewind.model import TABLES
+    from tradewind.plans.sales import product_co_purchase_pairs
+    rnd = random.Random(5)
+    rows, baskets = [], {}
+    for o in range(1500):
+        # Strong pairs among a few popular products, plus a long random tail.
+        prods = set(rnd.sample([f"p{i}" for i in range(8)], rnd.randint(0, 4)))
+        prods |= {f"q{rnd.randrange(3000)}" for _ in range(rnd.randint(0, 3))}
+        baskets[o] = prods
+        for i, p in enumerate(sorted(prods) + sorted(prods)[:1], start=1):
+            rows.append((f"o{o:05d}", i, p, "s", None, Decimal("1.00"), None))
+    db = {"order_items": spark.createDataFrame(rows, TABLES["order_items"].schema)}
+    counts = Counter(pair for prods in baskets.values() for pair in combinations(sorted(prods), 2))
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    # n = 100 reaches into the sparse tail; n = 20 stops at a high threshold.
+    for n in (100, 20):
+        got = [((r.product_a, r.product_b), r.n_orders) for r in product_co_purchase_pairs(db, n).collect()]
+        assert got == ranked[:n]

@@ -16,6 +16,7 @@ from tradewind.functions.exprs import (
     category_labels, exact_mean, month_start, round2, rounded_ratio,
 )
 from tradewind.operators.ranking import with_position
+from tradewind.session import checkpoint_root
 from tradewind.plans.reports import LOOKUP, items_per_product, orders_with_state
 
 def N():
@@ -165,18 +166,39 @@ def customer_state_summary(db) -> DataFrame:
             .orderBy(F.desc("n_orders"), F.asc_nulls_last("customer_state")))
 
 
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    return (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(N().alias("n_orders")))
+
+
 def product_co_purchase_pairs(db, n: int = 100) -> DataFrame:
     """The ``n`` most frequent pairs of different products bought in one order.
 
-    Each order contributes its set of distinct products; a pair is counted
-    once per order containing both.
+    Each order contributes its set of distinct products; a pair counts once
+    per order containing both.  Exact, with frequency pruning: a pair seen
+    in at least ``t`` orders joins two products each seen in at least ``t``
+    orders, so pairs are counted only among such products, for a threshold
+    ``t`` that starts high and halves until at least ``n`` pairs reach it.
+    Every pair reaching ``t`` is then counted in full, so the top ``n`` and
+    their ties are exact; only at ``t = 1`` are all pairs counted.
     """
-    baskets = db["order_items"].select("order_id", "product_id").distinct()
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
-    return (pairs.groupBy("product_a", "product_b").agg(N().alias("n_orders"))
-            .orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n))
+    checkpoint_root(db["order_items"].sparkSession)
+    baskets = db["order_items"].select("order_id", "product_id").distinct().checkpoint(eager=True)
+    degree = baskets.groupBy("product_id").agg(N().alias("deg"))
+    # At least n pairs need about sqrt(2n) products, so the threshold can
+    # start at the degree of that many-th most frequent product.
+    rank = int((2 * n) ** 0.5) + 1
+    start = degree.orderBy(F.desc("deg")).limit(rank).agg(F.min("deg")).first()[0] or 1
+    t = max(1, int(start))
+    while True:
+        frequent = degree.filter(F.col("deg") >= t).select("product_id")
+        pairs = _pair_counts(baskets.join(frequent, "product_id", "left_semi"))
+        hits = pairs.filter(F.col("n_orders") >= t)
+        if t == 1 or hits.limit(n).count() >= n:
+            return hits.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
+        t = max(1, t // 2)
 
 
 def order_payment_reconciliation(db) -> DataFrame:
