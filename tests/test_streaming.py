@@ -29,8 +29,9 @@ def test_monthly_orders_stream_with_restart(spark, sf0001, tmp_path):
     jobs.stream_monthly_orders(jobs.read_table_stream(spark, "order_headers", source, 1), store, ckpt).awaitTermination()
     _feed(spark, orders, source, 4, 2, 4)
     jobs.stream_monthly_orders(jobs.read_table_stream(spark, "order_headers", source, 1), store, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in store.read("monthly_orders", schema="month timestamp_ntz, n_orders bigint")
-                 .collect())
+    from pyspark.sql import types as T
+    schema = T.StructType.fromDDL("month timestamp_ntz, n_orders bigint")
+    got = [tuple(r) for r in jobs.current_groups(store, "monthly_orders", ["month"], schema).collect()]
     want = sorted(tuple(r) for r in reports.monthly_order_trend(open_dataset(spark, sf0001)).collect())
     got = sorted(got, key=lambda r: (r[0] is None, r[0] or 0))
     want = sorted(want, key=lambda r: (r[0] is None, r[0] or 0))
@@ -86,3 +87,20 @@ def test_hourly_watermark_drops_only_late_rows(spark, tmp_path):
     got = {r.hour: r.n_orders for r in rows}
     assert len(rows) == len(got)
     assert got == {dt.datetime(2018, 1, 1, 10, 0): 3, dt.datetime(2018, 1, 3, 12, 0): 1}
+
+
+def test_group_upsert_replay_and_compaction(spark, tmp_path):
+    from pyspark.sql import types as T
+    store = TableStore(spark, str(tmp_path / "out"))
+    sink = jobs.GroupUpsert(store, "counts", ["k"], compact_every=2)
+    schema = T.StructType.fromDDL("k string, n bigint")
+    b0 = spark.createDataFrame([("a", 1), (None, 5)], schema)
+    b1 = spark.createDataFrame([("a", 3), ("b", 1)], schema)
+    b2 = spark.createDataFrame([("b", 2)], schema)
+    sink(b0, 0)
+    sink(b1, 1)
+    sink(b1, 1)   # a replayed batch writes the same values again
+    sink(b2, 2)   # compaction
+    got = {r.k: r.n for r in jobs.current_groups(store, "counts", ["k"], schema).collect()}
+    assert got == {"a": 3, "b": 2, None: 5}
+    assert len(store.segments("counts")) == 1

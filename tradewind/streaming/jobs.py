@@ -28,35 +28,46 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-class GroupUpsert:
-    """foreachBatch sink: merge a batch of updated groups into a stored table.
+BATCH = "__batch"
+
 
-    Each update-mode batch carries the full current value of every group it
-    touched, so replaying a batch after a failure writes the same values:
-    the sink is idempotent and the result exactly-once.
+class GroupUpsert:
+    """foreachBatch sink: record each batch's updated groups in a stored table.
+
+    Update mode hands over the full current value of every group a batch
+    touched.  Those rows are appended with the batch id; the current result
+    is, per key, the row of the latest batch (:func:`current_groups`).  A
+    write costs the changed groups only, and replaying a batch after a
+    failure appends identical rows under the same id, so the result is
+    exactly-once.  Every ``compact_every`` batches the table is rewritten
+    as its current rows.
     """
 
-    def __init__(self, store: TableStore, table: str, keys: list[str], finish=None):
+    def __init__(self, store: TableStore, table: str, keys: list[str], finish=None,
+                 compact_every: int = 20):
         self.store, self.table, self.keys, self.finish = store, table, keys, finish
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.finish:
             batch = self.finish(batch)
-        batch = batch.persist()
-        try:
-            if not self.store.segments(self.table):
-                self.store.write(self.table, batch)
-                return
-            old = self.store.read(self.table, schema=batch.schema)
-            keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
-            same = None
-            for k in self.keys:
-                cond = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
-                same = cond if same is None else same & cond
-            kept = old.join(keys, same, "left_anti")
-            self.store.write(self.table, kept.unionByName(batch))
-        finally:
-            batch.unpersist()
+        self.store.write(self.table, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), append=True)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            current = current_groups(self.store, self.table, self.keys, batch.schema, keep_batch=True)
+            self.store.write(self.table, current)
+
+
+def current_groups(store: TableStore, table: str, keys: list[str], schema, keep_batch: bool = False) -> DataFrame:
+    """The latest row of every group in a table written by :class:`GroupUpsert`."""
+    from pyspark.sql import types as T
+    stored = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])
+    log = store.read(table, schema=stored)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = (log.groupBy(*keys)
+              .agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("__row"))
+              .select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values], F.col(f"__row.{BATCH}").alias(BATCH)))
+    latest = latest.select(*[f.name for f in schema.fields], BATCH)
+    return latest if keep_batch else latest.drop(BATCH)
 
 
 def _aggregate_to_store(agg: DataFrame, store: TableStore, table: str, keys: list[str],
