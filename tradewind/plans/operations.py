@@ -68,7 +68,7 @@ def seller_dispatch_performance(db) -> DataFrame:
     orders = db["order_headers"].select("order_id", "order_approved_at", "order_delivered_carrier_date")
     carrier = F.col("order_delivered_carrier_date")
     span = seconds_between(carrier, "order_approved_at")
-    rows = per_limit.join(orders, "order_id", "left").select(
+    rows = per_limit.join(orders, "order_id").select(
         "seller_id", "k",
         F.when(carrier.isNotNull(), F.col("k")).otherwise(0).alias("dispatched"),
         F.when(carrier > F.col("shipping_limit_date"), F.col("k")).otherwise(0).alias("missed"),
