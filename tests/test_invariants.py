@@ -6,7 +6,6 @@ import pytest
 from tradewind import runners
 from tradewind.plans import reports
 from tradewind.sources import maintenance
-from tradewind.sources.catalog import open_dataset
 from tradewind.sources.store import TableStore, copy_into_store
 
 

@@ -1,10 +1,7 @@
-import datetime as dt
-from decimal import Decimal
 
 import pytest
 
 from tradewind import runners
-from tradewind.plans import reports
 from tradewind.reference_sql import reference_sql
 from tests.helpers import assert_same, duck
 
