@@ -295,7 +295,8 @@ def export_default_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     results = reports.run_reports(_db(spark, data_dir))
     counts = []
     for name, df in results.items():
-        csvio.export_csv(df, f"{out}/{name}")
+        # Each default report has one row per category, payment type or state.
+        csvio.export_csv(df, f"{out}/{name}", single_file=True)
         written = csvio.read_export(spark, f"{out}/{name}", df.columns).count()
         counts.append((name, written))
     return spark.createDataFrame(counts, "report string, n_rows bigint")

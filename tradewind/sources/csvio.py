@@ -157,14 +157,17 @@ def read_csv_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame
     return typed(read_csv_strings(spark, spec, path), spec).orderBy(LINE).drop(LINE)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a result as CSV with a header, replacing any earlier export.
 
     Rows keep the DataFrame's order: part files are numbered in partition
-    order and each part keeps its rows' order.  NULL is an empty field, an
-    empty string is written as \"\", spaces are kept, timestamps are written
-    as yyyy-MM-dd HH:mm:ss.
+    order and each part keeps its rows' order.  ``single_file`` writes one
+    part, for bounded results such as a top-k report only.  NULL is an
+    empty field, an empty string is written as \"\", spaces are kept,
+    timestamps are written as yyyy-MM-dd HH:mm:ss.
     """
+    if single_file:
+        df = df.coalesce(1)
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
