@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -29,6 +30,16 @@ from tradewind.functions.geo import haversine_km
 SPLIT_DATE = dt.datetime(2019, 7, 1)
 
 
+def _fit(estimator, data: DataFrame):
+    """Fit on ``data`` kept in memory (spilling to disk) for the passes the
+    estimator makes over it, then release it."""
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
+
+
 def _days(later, earlier):
     return (seconds_between(later, earlier) / F.lit(86400)).cast("double")
 
@@ -53,7 +64,7 @@ def customer_segments_kmeans(db, k: int = 5, seed: int = 11) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])
-    model = pipe.fit(feats)
+    model = _fit(pipe, feats)
     return model.transform(feats).select("customer_unique_id", F.col("segment").cast("int").alias("segment"),
                                          "recency_days", "frequency", "monetary")
 
@@ -104,8 +115,8 @@ def predict_review_score(db, split: dt.datetime = SPLIT_DATE, seed: int = 5) ->
     assembler = VectorAssembler(inputCols=SCORE_FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=8,
                                     seed=seed)
-    model = Pipeline(stages=[assembler, forest]).fit(
-        train.withColumn("label", F.col("review_score").cast("double")))
+    model = _fit(Pipeline(stages=[assembler, forest]),
+                 train.withColumn("label", F.col("review_score").cast("double")))
     probs = vector_to_array(F.col("probability"))
     scored = model.transform(test).withColumn("p", probs)
     # Cumulative probability over scores 1..5; the median is the first score reaching 0.5.
@@ -174,7 +185,7 @@ def predict_late_delivery(db, split: dt.datetime = SPLIT_DATE, seed: int = 3) ->
         VectorAssembler(inputCols=LATE_FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, maxBins=64, seed=seed),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    model = _fit(Pipeline(stages=stages), train)
     return model.transform(test).select(
         "order_id", vector_to_array(F.col("probability"))[1].alias("p_late"))
 
@@ -203,7 +214,7 @@ def forecast_monthly_orders(db, horizon: int = 6) -> DataFrame:
     assembler = VectorAssembler(inputCols=["t"] + [f"m{m}" for m in range(2, 13)], outputCol="features")
     train = assembler.transform(rows.filter(F.col("kind") == "actual")).withColumn(
         "label", F.col("n_orders").cast("double"))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1).fit(train)
+    model = _fit(LinearRegression(featuresCol="features", labelCol="label", regParam=0.1), train)
     scored = model.transform(assembler.transform(rows))
     return scored.select("month", "kind", "n_orders",
                          F.greatest(F.round("prediction"), F.lit(0.0)).cast("bigint").alias("fitted_orders"))
