@@ -71,23 +71,23 @@ def test_load_order_stop_and_skip(spark, tmp_path):
     db["order_items"] = db["order_items"].unionByName(db["order_items"].limit(1))
     csv_dir = _csv_dir(spark, tmp_path, db, skip=("geolocation",))
     store = TableStore(spark, str(tmp_path / "store"))
-    got = [tuple(r) for r in loader.load_csv_directory(spark, csv_dir, store).collect()]
+    got = [tuple(r) for r in loader.load_dataset(spark, csv_dir, store).collect()]
     assert got == [("customers", "loaded", 4), ("sellers", "loaded", 3), ("geolocation", "skipped", 0),
                    ("product_category_name_translation", "loaded", 3), ("products", "loaded", 5),
                    ("order_headers", "loaded", 6), ("order_items", "failed", 0),
                    ("order_payments", "not_tried", 0), ("order_reviews", "not_tried", 0)]
     with pytest.raises(FileNotFoundError):
-        loader.load_csv_directory(spark, str(tmp_path / "missing"), store)
+        loader.load_dataset(spark, str(tmp_path / "missing"), store)
 
 
 def test_reload_and_review_ids(spark, tmp_path):
     csv_dir = _csv_dir(spark, tmp_path, dataset(spark))
     store = TableStore(spark, str(tmp_path / "store"))
-    first = [tuple(r) for r in loader.load_csv_directory(spark, csv_dir, store).collect()]
+    first = [tuple(r) for r in loader.load_dataset(spark, csv_dir, store).collect()]
     assert all(s == "loaded" for _, s, _ in first)
-    again = [tuple(r) for r in loader.load_csv_directory(spark, csv_dir, store).collect()]
+    again = [tuple(r) for r in loader.load_dataset(spark, csv_dir, store).collect()]
     assert again[0] == ("customers", "failed", 4)
-    refreshed = [tuple(r) for r in loader.load_csv_directory(spark, csv_dir, store, truncate=True).collect()]
+    refreshed = [tuple(r) for r in loader.load_dataset(spark, csv_dir, store, truncate=True).collect()]
     assert refreshed == first
     ids = sorted(r.id for r in store.read("order_reviews").collect())
     assert ids == [1, 2, 3, 4, 5]

@@ -92,14 +92,17 @@ def _next_id(store: TableStore, spec: TableSpec) -> int:
     return (top or 0) + 1
 
 
-def load_csv_directory(spark: SparkSession, csv_dir: str, store: TableStore,
-                       truncate: bool = False, files: dict[str, str] | None = None) -> DataFrame:
+def load_dataset(spark: SparkSession, csv_dir: str, store: TableStore | str,
+                 truncate: bool = False, files: dict[str, str] | None = None) -> DataFrame:
     """Load ``<table>.csv`` files (parents first) and report each table's outcome.
 
-    With ``truncate`` every stored table is emptied first, whether or not its
-    file is present: a full refresh.  Without it the load appends, and keys
-    already stored count as duplicates.
+    ``store`` is a ``TableStore`` or the folder of one.  With ``truncate``
+    every stored table is emptied first, whether or not its file is
+    present: a full refresh.  Without it the load appends, and keys already
+    stored count as duplicates.
     """
+    if isinstance(store, str):
+        store = TableStore(spark, store)
     if not _exists(spark, csv_dir):
         raise FileNotFoundError(f"CSV directory not found: {csv_dir}")
     if truncate:
