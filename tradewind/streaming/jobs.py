@@ -124,9 +124,14 @@ def stream_dedup_reviews(reviews: DataFrame, sink_dir: str, checkpoint: str,
     """Append each distinct review row once, however often it is resent.
 
     No watermark: a resend may come at any time, so the state store keeps
-    one key per distinct row (spread over the shuffle partitions).
+    one key per distinct row, spread over the shuffle partitions.  The key
+    is a SHA-256 digest of the whole row (NULL and "" kept distinct), so
+    state holds 32 bytes per row instead of its comment texts.
     """
-    distinct = reviews.dropDuplicates(reviews.columns)
+    cols = reviews.columns
+    row_json = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    keyed = reviews.withColumn("__row_key", F.sha2(row_json, 256))
+    distinct = keyed.dropDuplicates(["__row_key"]).select(*cols)
     return _start(distinct.writeStream.format("parquet").option("path", sink_dir), checkpoint, once)
 
 
