@@ -131,10 +131,18 @@ def test_co_purchase_pairs_pruned_and_exact(spark):
         baskets[o] = prods
         for i, p in enumerate(sorted(prods) + sorted(prods)[:1], start=1):
             rows.append((f"o{o:05d}", i, p, "s", None, Decimal("1.00"), None))
+    # One very large order sends the job through the threshold search.
+    big = {f"q{i}" for i in range(0, 3000, 7)} | {"p0", "p1"}
+    baskets[99999] = big
+    for i, p in enumerate(sorted(big), start=1):
+        rows.append(("o99999", i, p, "s", None, Decimal("1.00"), None))
     db = {"order_items": spark.createDataFrame(rows, TABLES["order_items"].schema)}
     counts = Counter(pair for prods in baskets.values() for pair in combinations(sorted(prods), 2))
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
-    # n = 100 reaches into the sparse tail; n = 20 stops at a high threshold.
+    # n = 100 reaches into the sparse tail; n = 20 can stop at a high
+    # threshold; a zero budget forces the search down from the top.
     for n in (100, 20):
-        got = [((r.product_a, r.product_b), r.n_orders) for r in product_co_purchase_pairs(db, n).collect()]
-        assert got == ranked[:n]
+        for budget in (4, 0):
+            got = [((r.product_a, r.product_b), r.n_orders)
+                   for r in product_co_purchase_pairs(db, n, budget).collect()]
+            assert got == ranked[:n]

@@ -173,32 +173,49 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
             .groupBy("product_a", "product_b").agg(N().alias("n_orders")))
 
 
-def product_co_purchase_pairs(db, n: int = 100) -> DataFrame:
+# Orders with at most this many distinct products form at most 32 pairs per
+# order-product row, so their pairs are always formed directly.
+SMALL_BASKET = 64
+
+
+def product_co_purchase_pairs(db, n: int = 100, budget_per_row: int = 4) -> DataFrame:
     """The ``n`` most frequent pairs of different products bought in one order.
 
     Each order contributes its set of distinct products; a pair counts once
-    per order containing both.  Exact, with frequency pruning: a pair seen
-    in at least ``t`` orders joins two products each seen in at least ``t``
-    orders, so pairs are counted only among such products, for a threshold
-    ``t`` that starts high and halves until at least ``n`` pairs reach it.
-    Every pair reaching ``t`` is then counted in full, so the top ``n`` and
-    their ties are exact; only at ``t = 1`` are all pairs counted.
+    per order containing both.  When every order has at most
+    ``SMALL_BASKET`` distinct products all pairs are formed (a bounded
+    multiple of the input).  Otherwise frequency pruning keeps it exact
+    without forming every pair of a huge order: a pair seen in at least
+    ``t`` orders joins two products each seen in at least ``t`` orders, so
+    pairs are formed only among such products.  One aggregation gives, for
+    thresholds 1, 2, 4, ..., how many pairs each would form; counting starts
+    at the lowest threshold whose pairs fit ``budget_per_row`` times the
+    input rows and steps down while fewer than ``n`` pairs reach it.  Every
+    pair reaching ``t`` is counted in full, so the top ``n`` and their ties
+    are exact.
     """
     checkpoint_root(db["order_items"].sparkSession)
     baskets = db["order_items"].select("order_id", "product_id").distinct().checkpoint(eager=True)
+    biggest = baskets.groupBy("order_id").agg(N().alias("k")).agg(F.max("k")).first()[0] or 0
+    if biggest <= SMALL_BASKET:
+        return _pair_counts(baskets).orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
     degree = baskets.groupBy("product_id").agg(N().alias("deg"))
-    # At least n pairs need about sqrt(2n) products, so the threshold can
-    # start at the degree of that many-th most frequent product.
-    rank = int((2 * n) ** 0.5) + 1
-    start = degree.orderBy(F.desc("deg")).limit(rank).agg(F.min("deg")).first()[0] or 1
-    t = max(1, int(start))
+    top = degree.agg(F.max("deg")).first()[0] or 1
+    ladder = [1 << i for i in range(int(top).bit_length())]
+    per_order = (baskets.join(degree, "product_id").groupBy("order_id")
+                 .agg(*[F.sum((F.col("deg") >= t).cast("long")).alias(f"m{t}") for t in ladder]))
+    # m1 counts every product of an order, so its sum is the number of rows.
+    formed = per_order.agg(*[F.sum(F.col(f"m{t}") * (F.col(f"m{t}") - 1) / 2).alias(f"e{t}") for t in ladder],
+                           F.sum("m1").alias("rows")).first()
+    budget = budget_per_row * max(1, formed["rows"] or 0)
+    fits = [t for t in ladder if (formed[f"e{t}"] or 0) <= budget]
+    t = min(fits) if fits else ladder[-1]
     while True:
         frequent = degree.filter(F.col("deg") >= t).select("product_id")
-        pairs = _pair_counts(baskets.join(frequent, "product_id", "left_semi"))
-        hits = pairs.filter(F.col("n_orders") >= t)
+        hits = _pair_counts(baskets.join(frequent, "product_id", "left_semi")).filter(F.col("n_orders") >= t)
         if t == 1 or hits.limit(n).count() >= n:
             return hits.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
-        t = max(1, t // 2)
+        t //= 2
 
 
 def order_payment_reconciliation(db) -> DataFrame:
