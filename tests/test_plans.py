@@ -55,3 +55,15 @@ def test_fan_out_is_aggregated_before_joining(spark, sf0001):
     # Reviews meet items only as per-order and per-(order, product) summaries.
     text = plan_text(runners.review_score_by_category(spark, sf0001))
     assert text.count("HashAggregate") >= 6
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_single_partition_exchanges_follow_aggregation(spark, sf0001, name):
+    """A single-partition exchange may only move already aggregated rows."""
+    import re
+    text = plan_text(getattr(runners, name)(spark, sf0001))
+    lines = text.split("\n")
+    for m in re.finditer(r"\((\d+)\) Exchange\nInput \[\d+\]: [^\n]*\nArguments: SinglePartition", text):
+        node = m.group(1)
+        below = next(lines[i + 1] for i, line in enumerate(lines) if re.search(rf"Exchange \({node}\)$", line))
+        assert "HashAggregate" in below or "ObjectHashAggregate" in below or "SortAggregate" in below, below
