@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from tradewind.model import TABLES
 from tradewind.operators import integrity
+from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
 from tradewind.plans import customers, estimates, geography, models, network, operations, quality, reports, sales
 from tradewind.session import work_path
 from tradewind.sources import catalog, csvio, loader
-from tradewind.sources.catalog import open_dataset
-from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
-from tradewind.sources.catalog import table_path
+from tradewind.sources.catalog import open_dataset, table_path
 from tradewind.sources.store import TableStore
 
 
