@@ -146,3 +146,20 @@ def test_co_purchase_pairs_pruned_and_exact(spark):
             got = [((r.product_a, r.product_b), r.n_orders)
                    for r in product_co_purchase_pairs(db, n, budget).collect()]
             assert got == ranked[:n]
+
+
+def test_with_input_position_follows_part_file_order(spark, tmp_path):
+    # Part files of very different sizes: tasks read the largest first.
+    path = str(tmp_path / "parts.parquet")
+    sizes = [3, 4000, 10, 2500]
+    start = 0
+    for i, n in enumerate(sizes):
+        (spark.range(start, start + n).coalesce(1).write.mode("append").parquet(path))
+        start += n
+    files = sorted(p.name for p in (tmp_path / "parts.parquet").glob("part-*.parquet"))
+    got = with_input_position(spark.read.parquet(path), "pos").collect()
+    order = {r.pos: r.id for r in got}
+    ids_in_file_order = []
+    for name in files:
+        ids_in_file_order += [r.id for r in spark.read.parquet(str(tmp_path / "parts.parquet" / name)).collect()]
+    assert [order[i] for i in range(1, len(got) + 1)] == ids_in_file_order

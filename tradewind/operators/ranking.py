@@ -10,6 +10,7 @@ that both passes see the same partitions even if a task is re-run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from tradewind.session import checkpoint_root
 
 _PID = "__part"
 _SEQ = "__seq"
+_FILE = "__file"
+_ROW = "__row"
 
 
 def _stable(df: DataFrame) -> DataFrame:
@@ -74,11 +77,21 @@ def with_position(df: DataFrame, order_by: list[Column], out: str = "position",
 
 
 def with_input_position(df: DataFrame, out: str = "position", start: int = 1) -> DataFrame:
-    """Number rows in input order: partition by partition, then within each.
+    """Number rows in input order.
 
-    For a single file this is the file's row order.  No shuffle of the rows
-    themselves: only per-partition counts are aggregated.
+    For a Parquet scan the order is (file path, row index within the file),
+    taken from the scan's file metadata, so a table of many part files is
+    numbered file by file whatever order the tasks read them in.  Other
+    inputs are numbered partition by partition, then within each; no rows
+    are shuffled for that, only per-partition counts are aggregated.
     """
+    try:
+        located = df.select("*", F.col("_metadata.file_path").alias(_FILE),
+                            F.col("_metadata.row_index").alias(_ROW))
+    except AnalysisException:
+        located = None
+    if located is not None:
+        return with_position(located, [F.col(_FILE), F.col(_ROW)], out=out, start=start).drop(_FILE, _ROW)
     tagged = _stable(df.withColumn(_PID, F.spark_partition_id())
                      .withColumn(_SEQ, F.monotonically_increasing_id()))
     offsets = _offsets(tagged, {"__n": F.count(F.lit(1))})
