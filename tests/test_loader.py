@@ -124,3 +124,15 @@ def test_export_round_trip(spark, tmp_path):
     csvio.export_csv(df.orderBy("k"), out)
     back = [tuple(r) for r in csvio.read_export(spark, out, df.columns).collect()]
     assert back == [("a", "", None, 'x,"y"\r\nz'), ("b", "  ", "t", None)]
+
+
+def test_single_file_export_and_store_folder(spark, tmp_path):
+    df = spark.range(0, 1000).selectExpr("cast(id as string) as k").repartition(5)
+    out = str(tmp_path / "one")
+    csvio.export_csv(df.orderBy("k"), out, single_file=True)
+    assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 1
+    csv_dir = _csv_dir(spark, tmp_path, dataset(spark))
+    folder = str(tmp_path / "store-folder")
+    got = [tuple(r) for r in loader.load_dataset(spark, csv_dir, folder).collect()]
+    assert got[0] == ("customers", "loaded", 4)
+    assert TableStore(spark, folder).read("customers").count() == 4
