@@ -37,18 +37,22 @@ def ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def pairs_between_groups(entries: DataFrame, links: DataFrame) -> DataFrame:
+def pairs_between_groups(entries: DataFrame, links: DataFrame, possible: str = "true") -> DataFrame:
     """Pairs ``a, b`` of ``entries(key, set_id, asks)`` that share a key which one of
-    them asks for, and that ``links(a, b)`` doesn't already tie to the same item.
+    them asks for, and that ``links(a, b)`` doesn't already tie together.
 
     Within a key, the items outside its main group are paired with the others, so
-    a group of n linked copies makes no pairs.
+    a group of n linked copies makes no pairs.  ``possible`` is a condition on the
+    columns of both entries, those of one with the prefix ``other_``.
     """
-    centres = links.groupBy(F.col("b").alias("set_id")).agg(F.min("a").alias("label"))
+    # The smallest item within two links is the same for all items around a centre.
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both.groupBy(F.col("a").alias("b")).agg(F.min(F.least("a", "b")).alias("label"))
+    centres = both.join(near, "b").groupBy(F.col("a").alias("set_id")).agg(F.min("label").alias("label"))
     key = Window.partitionBy("key")
-    mixed = (entries.join(centres, "set_id", "left").select("key", "set_id", "asks", F.coalesce("label", "set_id").alias("label"))
+    mixed = (entries.join(centres, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
              .select("*", F.min("label").over(key).alias("main"), F.max("label").over(key).alias("last"))
              .filter("main <> last").drop("last"))
-    others = mixed.filter("label <> main").select("key", F.col("set_id").alias("other"), F.col("label").alias("other_label"), F.col("asks").alias("other_asks"))
-    return (others.join(mixed.drop("main"), "key").filter("label <> other_label and (asks or other_asks)")
-            .select(*ordered("other", "set_id")).distinct())
+    others = mixed.filter("label <> main").select("key", *(F.col(c).alias(f"other_{c}") for c in mixed.columns if c != "key"))
+    return (others.join(mixed, "key").filter(f"label <> other_label and (asks or other_asks) and {possible}")
+            .select(*ordered("other_set_id", "set_id")).distinct())

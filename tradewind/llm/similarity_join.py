@@ -12,8 +12,8 @@ Keys that only one set has cannot match and cover part of the bound for free;
 of the rest, each set probes the rarest that still cover it.  Passages common
 to many documents are thus left aside without losing a pair.  Candidates are
 verified on the whole shingle sets.  Members of a group are first compared with
-one centre; pairs are then formed only between sets not yet linked, so a group
-of n copies costs n comparisons and not n squared.
+its most typical member; pairs are then formed only between sets not yet linked,
+so a group of n copies costs about n comparisons and not n squared.
 """
 
 from __future__ import annotations
@@ -213,18 +213,19 @@ def linked_documents(docs: DataFrame, width: int = 5, num: int = 80, den: int =
     rows = stored(texts.mapInArrow(_sets(width, limit), f"doc_id {dict(docs.dtypes)['doc_id']}, set_id long, n_shingles long, uncovered boolean"), "shingle-sets")
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("uncovered").alias("uncovered"))
 
-    entries = _askers(stored(_shared_keys(texts, width, limit), "shared-keys"))
-    entries = stored(entries, "candidate-keys")
-    centred = entries.select(*ordered("centre", "set_id")).filter("a <> b")
-    first = stored(centred.unionByName(_uncovered_pairs(sets, limit)).distinct(), "first-pairs")
+    entries = stored(_askers(stored(_shared_keys(texts, width, limit), "shared-keys")), "candidate-keys")
+    uncovered = stored(_uncovered_pairs(sets, limit), "uncovered-pairs")
 
-    needed = entries.select("set_id").unionByName(first.selectExpr("a as set_id")).unionByName(first.selectExpr("b as set_id")).distinct()
+    needed = entries.select("set_id").unionByName(uncovered.selectExpr("a as set_id")).unionByName(uncovered.selectExpr("b as set_id")).distinct()
     wanted = members(sets.join(needed, "set_id", "left_semi").select(F.xxhash64("doc_id")))
     found = docs.select("text", F.xxhash64("doc_id").alias("row")).mapInArrow(_hashes(width, wanted), "set_id long, hashes array<long>")
-    hashes = stored(found.groupBy("set_id").agg(F.first("hashes").alias("hashes")), "shingles")
+    hashes = stored(found.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.first("hashes").alias("hashes")), "shingles")
 
+    entries = stored(_near_enough(entries, hashes, limit), "near-keys")
+    first = stored(entries.select(*ordered("centre", "set_id")).filter("a <> b").unionByName(uncovered).distinct(), "first-pairs")
     links = stored(_links(first, hashes, limit), "first-links")
-    rest = pairs_between_groups(entries, links).join(first, ["a", "b"], "left_anti")
+    most = "least(shared, other_shared)"
+    rest = pairs_between_groups(entries, links, f"{den} * {most} >= {num} * (n + other_n - {most})").join(first, ["a", "b"], "left_anti")
     links = links.unionByName(_links(rest, hashes, limit))
 
     nodes = connected_components(links).select(F.col("node").cast("long").alias("set_id"), "component")
@@ -245,7 +246,7 @@ def _shared_keys(texts: DataFrame, width: int, limit: Threshold) -> DataFrame:
 
 
 def _askers(shared: DataFrame) -> DataFrame:
-    """``key, set_id, asks, centre`` for keys that at least one set probes.  Each
+    """``key, set_id, asks`` for keys that at least one set probes.  Each
     set leaves out its costliest segments, as many as it can spare."""
     shared = shared.withColumn("segment", F.expr("if(place < 0, null, shiftright(place, 2) & 4294967295)"))
     costliest = Window.partitionBy("set_id").orderBy(F.desc("cost"), "segment")
@@ -256,10 +257,28 @@ def _askers(shared: DataFrame) -> DataFrame:
     key = Window.partitionBy("key")
     return (shared.join(probed, ["set_id", "segment"], "left")
             .select("key", "set_id", F.coalesce("asks", F.lit(False)).alias("asks"))
-            .select("*", F.max("asks").over(key).alias("asked"), F.min("set_id").over(key).alias("centre"))
+            .select("*", F.max("asks").over(key).alias("asked"))
             .filter("asked").drop("asked"))
 
 
+def _near_enough(entries: DataFrame, hashes: DataFrame, limit: Threshold) -> DataFrame:
+    """``entries`` without sets that have too many shingles of their own to be
+    similar to any set of their key, and with each key's ``centre``, the set that
+    has the fewest.
+
+    Of n shingles, u in no other candidate, at most n - u can be shared.  So a
+    heavily changed copy in a large group is set aside without comparing it with
+    every member, and the others are all likely to link to the centre.
+    """
+    alone = (hashes.select("set_id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
+             .filter("sets = 1").groupBy("set_id").agg(F.count("*").alias("own")))
+    sizes = hashes.select("set_id", F.size("hashes").cast("long").alias("n")).join(alone, "set_id", "left").select("set_id", "n", F.coalesce("own", F.lit(0)).alias("own"))
+    key = Window.partitionBy("key")
+    return (entries.join(sizes.withColumn("shared", F.expr("n - own")), "set_id").withColumn("least", F.min("n").over(key))
+            .filter(f"{limit.den} * shared >= {limit.num} * (greatest(shared, least) + own)")
+            .select("key", "set_id", "asks", "n", "shared", F.min(F.struct("own", "set_id")).over(key)["set_id"].alias("centre")))
+
+
 def _uncovered_pairs(sets: DataFrame, limit: Threshold) -> DataFrame:
     """Pairs for the very rare sets whose shingles fall into too few segments to
     cover the bound: with every set of a size that can be similar."""
