@@ -20,6 +20,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All bytes between words of letters and digits alone.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _EXACT = _VALUE.copy()
 _VALUE[65:91] = _VALUE[97:123]
@@ -80,9 +82,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """Words of all texts; ``between`` tells which byte values separate them."""
     data, text = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     full = text[1:] > text[:-1]
