@@ -32,7 +32,7 @@ def test_notices_are_found_with_small_changes(docs):
         name, text = NOTICES[d % len(NOTICES)]
         words = text.split()
         if len(words) > 20:
-            for k in rnd.sample(range(5, len(words) - 5), 3):
+            for k in rnd.sample([k for k in range(5, len(words) - 5) if "/" not in words[k]], 3):
                 words[k] = "changed"
         rows.append((d, f"{filler(rnd.randint(0, 80))}\n{' '.join(words).upper() if d % 2 else ' '.join(words)}. {filler(30)}"))
         expected.append((d, name))

@@ -91,11 +91,20 @@ def _passages(words: np.ndarray, wording: np.ndarray, least: int) -> Iterator[tu
     starts = np.flatnonzero((known[ends] - known[:-1] >= least) & (np.diff(known) > 0))
     target, done = wording.tolist(), 0
     for start in starts.tolist():
-        if start >= done:
-            pairs = align(words[start:start + width].tolist(), target)
-            if len(pairs) >= least and pairs[0][0] == 0:
-                done = start + pairs[-1][0] + 1
-                yield start, done, len(pairs) / len(target)
+        if start < done:
+            continue
+        passage = words[start:start + width].tolist()
+        pairs = align(passage, target)
+        # Without the words after the passage, more of its own occur once.
+        while pairs and len(pairs) < least and pairs[-1][0] + 1 < len(passage):
+            passage = passage[:max(pairs[-1][0] + 1, len(passage) - max(1, len(target) // 8))]
+            pairs = align(passage, target)
+        if len(pairs) >= least:
+            end = start + pairs[-1][0] + 1
+            while len(closer := align(words[start + 1:end].tolist(), target)) >= len(pairs):
+                start, pairs = start + 1, closer
+            done = end
+            yield start + pairs[0][0], done, len(pairs) / len(target)
 
 
 def licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
