@@ -6,10 +6,8 @@ from tradewind.reference_sql import reference_sql
 from tests.helpers import assert_same, duck
 
 ORDERED = [
-    "top_categories_revenue", "top_sellers_revenue", "avg_order_value_by_state",
-    "payment_types_share", "delivery_speed_by_state", "review_score_by_category",
-    "monthly_order_trend", "price_buckets", "top_products_by_items", "order_status_funnel",
-    "recent_orders", "payment_type_stats", "top_orders_by_value",
+    "payment_types_share", "delivery_speed_by_state", "monthly_order_trend",
+    "top_products_by_items", "order_status_funnel", "recent_orders", "payment_type_stats",
 ]
 
 

@@ -48,18 +48,14 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return per_leaf == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: each node of ``edges(a, b)`` with the smallest
     node of its component (string order)."""
     checkpoint_root(edges.sparkSession)
     e = _clean(edges.select(F.col("a").cast("string").alias("a"), F.col("b").cast("string").alias("b")))
     e = e.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     centres = e.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return leaves.unionByName(centres)

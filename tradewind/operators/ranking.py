@@ -76,14 +76,19 @@ def with_position(df: DataFrame, order_by: list[Column], out: str = "position",
     return out_df.drop(*drop)
 
 
+def file_order(path: str) -> list[Column]:
+    """Order of the files of a table: by part number, then by path."""
+    return [F.coalesce(F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).try_cast("bigint"), F.lit(-1)), F.col(path)]
+
+
 def with_input_position(df: DataFrame, out: str = "position", start: int = 1) -> DataFrame:
     """Number rows in input order.
 
-    For a Parquet scan the order is (file path, row index within the file),
-    taken from the scan's file metadata, so a table of many part files is
-    numbered file by file whatever order the tasks read them in.  Other
-    inputs are numbered partition by partition, then within each; no rows
-    are shuffled for that, only per-partition counts are aggregated.
+    For a Parquet scan the order is (file, row index within the file), taken
+    from the scan's metadata: a row's number is its index plus the rows of the
+    files before, so nothing is sorted or shuffled.  Rows that a filter has left
+    of a scan have gaps in their indexes and are sorted instead.  Other inputs are
+    numbered partition by partition, then within each.
     """
     try:
         located = df.select("*", F.col("_metadata.file_path").alias(_FILE),
@@ -91,7 +96,13 @@ def with_input_position(df: DataFrame, out: str = "position", start: int = 1) ->
     except AnalysisException:
         located = None
     if located is not None:
-        return with_position(located, [F.col(_FILE), F.col(_ROW)], out=out, start=start).drop(_FILE, _ROW)
+        files = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("__n"), F.max(_ROW).alias("__last"))
+        if not files.filter(F.col("__n") != F.col("__last") + 1).isEmpty():
+            return with_position(located, [*file_order(_FILE), F.col(_ROW)], out=out, start=start).drop(_FILE, _ROW)
+        earlier = Window.orderBy(*file_order(_FILE)).rowsBetween(Window.unboundedPreceding, -1)
+        before = files.select(_FILE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+        return (located.join(before, _FILE).withColumn(out, F.col(_ROW) + F.col("__before") + F.lit(start))
+                .drop(_FILE, _ROW, "__before"))
     tagged = _stable(df.withColumn(_PID, F.spark_partition_id())
                      .withColumn(_SEQ, F.monotonically_increasing_id()))
     offsets = _offsets(tagged, {"__n": F.count(F.lit(1))})

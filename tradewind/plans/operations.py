@@ -99,7 +99,7 @@ def customers_without_orders(db) -> DataFrame:
 
 def sellers_without_sales(db) -> DataFrame:
     """Sellers that appear in no item row."""
-    return (db["sellers"].join(db["order_items"].select("seller_id"), "seller_id", "left_anti")
+    return (db["sellers"].join(db["order_items"].select("seller_id").distinct(), "seller_id", "left_anti")
             .select("seller_id", "seller_city", "seller_state"))
 
 
@@ -166,3 +166,16 @@ def seller_rating_trend(db) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("n_reviews"), F.sum("s").alias("s"), F.sum("k").alias("k"))
             .select("seller_id", "month", "n_reviews",
                     rounded_ratio("s", "k", out_type="decimal(10,2)").alias("avg_score")))
+
+
+def seller_state_dispatch_lateness(db) -> DataFrame:
+    """Share of items handed to the carrier after their shipping limit, per seller
+    state and purchase month."""
+    orders = (db["order_headers"].filter(F.col("order_delivered_carrier_date").isNotNull())
+              .select("order_id", month_start("order_purchase_timestamp").alias("month"), "order_delivered_carrier_date"))
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_seller = (db["order_items"].filter(F.col("shipping_limit_date").isNotNull()).select("order_id", "seller_id", "shipping_limit_date")
+                  .join(orders, "order_id").groupBy("seller_id", "month").agg(N().alias("n"), F.sum(late.cast("bigint")).alias("late")))
+    return (per_seller.join(db["sellers"].select("seller_id", "seller_state"), "seller_id").groupBy("seller_state", "month")
+            .agg(F.sum("n").alias("n_items"), F.sum("late").alias("n_late"))
+            .select("seller_state", "month", "n_items", "n_late", rounded_ratio(F.col("n_late") * 100, "n_items", out_type="decimal(10,2)").alias("late_pct")))

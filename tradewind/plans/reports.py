@@ -20,14 +20,8 @@ from tradewind.functions.exprs import (
 
 LOOKUP = "product_category_name_translation"
 
-# Price band labels; bands include their lower edge (the dash is U+2013).
-PRICE_BANDS = (
-    (50, "< 50"),
-    (100, "50–100"),
-    (200, "100–200"),
-    (500, "200–500"),
-)
-TOP_BAND = ">= 500"
+#: Lower edges of the price bands above the first.
+PRICE_EDGES = (50, 100, 200, 500)
 
 
 def items_per_product(db) -> DataFrame:
@@ -139,18 +133,18 @@ def monthly_order_trend(db) -> DataFrame:
             .orderBy(F.asc_nulls_last("month")))
 
 
-def price_band(price, bands=PRICE_BANDS, top=TOP_BAND):
-    """Band label for a price; NULL prices fall through to the top band."""
-    expr = None
-    for edge, label in bands:
-        cond = price < F.lit(edge)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(top)
+def value_band(value, edges=PRICE_EDGES):
+    """Label of the band that a value lies in, each band with its lower edge; NULL
+    values fall through to the top band."""
+    label = F.when(value < edges[0], f"< {edges[0]}")
+    for low, high in zip(edges, edges[1:]):
+        label = label.when(value < high, f"{low}\u2013{high}")
+    return label.otherwise(f">= {edges[-1]}")
 
 
-def price_buckets(db) -> DataFrame:
+def price_buckets(db, edges=PRICE_EDGES) -> DataFrame:
     """Item rows per price band, largest count first."""
-    return (db["order_items"].groupBy(price_band(F.col("price")).alias("bucket"))
+    return (db["order_items"].groupBy(value_band(F.col("price"), edges).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy(F.desc("cnt"), F.asc("bucket")))
 

@@ -17,7 +17,7 @@ from tradewind.functions.exprs import (
 )
 from tradewind.operators.ranking import with_position
 from tradewind.session import checkpoint_root
-from tradewind.plans.reports import LOOKUP, items_per_product, orders_with_state
+from tradewind.plans.reports import LOOKUP, PRICE_EDGES, items_per_product, orders_with_state, value_band
 
 def N():
     """Row count aggregate."""
@@ -173,19 +173,11 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
             .groupBy("product_a", "product_b").agg(N().alias("n_orders")))
 
 
-# Orders with at most this many distinct products form at most 32 pairs per
-# order-product row, so their pairs are always formed directly.
-SMALL_BASKET = 64
-
-
 def product_co_purchase_pairs(db, n: int = 100, budget_per_row: int = 4) -> DataFrame:
     """The ``n`` most frequent pairs of different products bought in one order.
 
     Each order contributes its set of distinct products; a pair counts once
-    per order containing both.  When every order has at most
-    ``SMALL_BASKET`` distinct products all pairs are formed (a bounded
-    multiple of the input).  Otherwise frequency pruning keeps it exact
-    without forming every pair of a huge order: a pair seen in at least
+    per order containing both.  Frequency pruning keeps it exact without forming every pair of a huge order: a pair seen in at least
     ``t`` orders joins two products each seen in at least ``t`` orders, so
     pairs are formed only among such products.  One aggregation gives, for
     thresholds 1, 2, 4, ..., how many pairs each would form; counting starts
@@ -196,9 +188,6 @@ def product_co_purchase_pairs(db, n: int = 100, budget_per_row: int = 4) -> Data
     """
     checkpoint_root(db["order_items"].sparkSession)
     baskets = db["order_items"].select("order_id", "product_id").distinct().checkpoint(eager=True)
-    biggest = baskets.groupBy("order_id").agg(N().alias("k")).agg(F.max("k")).first()[0] or 0
-    if biggest <= SMALL_BASKET:
-        return _pair_counts(baskets).orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
     degree = baskets.groupBy("product_id").agg(N().alias("deg"))
     top = degree.agg(F.max("deg")).first()[0] or 1
     ladder = [1 << i for i in range(int(top).bit_length())]
@@ -292,3 +281,29 @@ def category_coverage(db) -> DataFrame:
     return (p.select("product_id", status.alias("status")).join(per_product, "product_id", "left")
             .groupBy("status")
             .agg(N().alias("n_products"), F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("n_items")))
+
+
+def payment_installment_value_bands(db, edges=PRICE_EDGES) -> DataFrame:
+    """Payment rows, their total value and mean installments by the value of the
+    order's items and payment type, to see which orders are paid in parts."""
+    values = db["order_items"].groupBy("order_id").agg(F.sum("price").alias("value"))
+    paid = (db["order_payments"].groupBy("order_id", "payment_type")
+            .agg(N().alias("n"), F.sum("payment_value").alias("paid"), F.sum(F.col("payment_installments").cast("bigint")).alias("parts"),
+                 F.count("payment_installments").alias("n_parts")))
+    band = F.when(F.col("value").isNull(), "unknown").otherwise(value_band(F.col("value"), edges))
+    return (paid.join(values, "order_id", "left").groupBy(band.alias("value_band"), "payment_type")
+            .agg(F.sum("n").alias("n_payments"), F.sum("paid").alias("paid"), F.sum("parts").alias("parts"), F.sum("n_parts").alias("n_parts"))
+            .select("value_band", "payment_type", "n_payments", F.col("paid").cast("decimal(28,2)").alias("total_value"),
+                    rounded_ratio("parts", "n_parts", out_type="decimal(10,2)").alias("avg_installments")))
+
+
+def category_review_text_rate(db) -> DataFrame:
+    """Share of review-item pairs whose review has a written message, per category."""
+    written = F.coalesce(F.col("review_comment_message").rlike(r"(?U)\S"), F.lit(False))
+    reviews = (db["order_reviews"].groupBy("order_id").agg(N().alias("n"), F.sum(written.cast("bigint")).alias("w"))
+               .join(db["order_headers"].select("order_id"), "order_id", "left_semi"))
+    items = db["order_items"].groupBy("order_id", "product_id").agg(N().alias("k"))
+    per_product = reviews.join(items, "order_id").groupBy("product_id").agg(F.sum(F.expr("n * k")).alias("n"), F.sum(F.expr("w * k")).alias("w"))
+    return (per_product.join(category_labels(db["products"], db["product_category_name_translation"]), "product_id")
+            .groupBy("category").agg(F.sum("n").alias("n_reviews"), F.sum("w").alias("n_written"))
+            .select("category", "n_reviews", "n_written", rounded_ratio(F.col("n_written") * 100, "n_reviews", out_type="decimal(10,2)").alias("written_pct")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradewind.model import TABLES
 from tradewind.operators import integrity
+from tradewind.operators.ranking import with_input_position
 from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
 from tradewind.plans import customers, estimates, geography, models, network, operations, quality, reports, sales
 from tradewind.session import work_path
@@ -322,8 +323,8 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per column of each table: table, position, column, spark_type."""
-    return catalog.dataset_schema(_db(spark, data_dir))
+    """Register every table by name for SQL and list their stored columns."""
+    return catalog.dataset_schema(open_dataset(spark, data_dir, register_views=True))
 
 
 # Parents whose deletion is checked: exact state or category values.
@@ -359,7 +360,7 @@ def export_default_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reviews table twice to one place and read the export back."""
-    reviews = _db(spark, data_dir)["order_reviews"]
+    reviews = with_input_position(_db(spark, data_dir)["order_reviews"]).orderBy("position").drop("position")
     out = work_path(spark, "export")
     csvio.export_csv(reviews, out)
     csvio.export_csv(reviews, out)
@@ -434,3 +435,18 @@ def seller_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_time_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, mean days to deliver and late share by seller-to-customer distance band."""
     return geography.delivery_time_by_distance_band(_db(spark, data_dir))
+
+
+def payment_installment_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and mean installments by order value band and payment type."""
+    return sales.payment_installment_value_bands(_db(spark, data_dir))
+
+
+def category_review_text_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews with a written message per English category name."""
+    return sales.category_review_text_rate(_db(spark, data_dir))
+
+
+def seller_state_dispatch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of items dispatched late per seller state and month."""
+    return operations.seller_state_dispatch_lateness(_db(spark, data_dir))

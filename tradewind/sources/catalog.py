@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tradewind.model import LOAD_ORDER, TABLES, TableSpec, spark_type_name
@@ -30,6 +31,15 @@ class Dataset(Mapping):
             self._tables[name] = read_table(self._spark, self._root, TABLES[name])
         return self._tables[name]
 
+    def stored_schema(self, name: str) -> StructType:
+        """The schema that the table's files have."""
+        try:
+            return self._spark.read.parquet(table_path(self._root, name)).schema
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return TABLES[name].schema
+
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)
 
@@ -53,6 +63,9 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
 
 def open_dataset(spark: SparkSession, root: str, register_views: bool = False) -> Dataset:
     """All nine tables keyed by name; optionally registered as SQL views."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileNotFoundError(f"no such data folder: {root}")
     db = Dataset(spark, root)
     if register_views:
         for name in TABLES:
@@ -61,12 +74,12 @@ def open_dataset(spark: SparkSession, root: str, register_views: bool = False) -
 
 
 def dataset_schema(db: Dataset) -> DataFrame:
-    """One row per column of each table: table, position, column, spark_type."""
+    """``table, position, column, spark_type``: the columns that are stored, which
+    for a table never written are the declared ones."""
     spark = db["customers"].sparkSession
     rows = []
     for spec in LOAD_ORDER:
-        df = db.get(spec.name)
-        fields = df.schema.fields if df is not None else spec.schema.fields
+        fields = (db.stored_schema(spec.name) if isinstance(db, Dataset) else db[spec.name].schema).fields
         for pos, f in enumerate(fields, start=1):
             rows.append((spec.name, pos, f.name, spark_type_name(f.dataType)))
     return spark.createDataFrame(rows, "table string, position int, column string, spark_type string")

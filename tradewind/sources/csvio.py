@@ -10,12 +10,14 @@ so a bad field is reported instead of silently reinterpreted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.model import TableSpec
-from tradewind.operators.ranking import with_position
+from tradewind.operators.ranking import file_order
 from tradewind.session import work_path
 
 BAD_RECORD = "__bad_record"
@@ -23,34 +25,41 @@ LINE = "__line"
 _FILE = "__file"
 _BLOCK = "__block"
 _SEQ = "__seq"
-# Above this many file splits the split offsets are not broadcast and lines
-# are numbered by a range-partitioned sort instead (about 150 bytes a split).
-MAX_BROADCAST_SPLITS = 200_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Reader null marker.  The parser yields it for an unquoted empty field, so
 # such fields become NULL while a quoted empty field stays the empty string.
 NULL_MARK = "\u0000"
 
 
-def sniff_line_separator(spark: SparkSession, path: str, probe_bytes: int = 65536) -> str:
-    """'\\r\\n' if the first CSV file under ``path`` uses CRLF line ends, else '\\n'."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _csv_files(spark: SparkSession, path: str) -> list:
+    """The data files at ``path``, a file or a folder of files."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    target = p
-    if fs.getFileStatus(p).isDirectory():
-        files = sorted((st.getPath() for st in fs.listStatus(p)
-                        if st.isFile() and not st.getPath().getName().startswith(("_", "."))),
-                       key=lambda q: q.getName())
-        if not files:
-            return "\n"
-        target = files[0]
-    stream = fs.open(target)
+    if not fs.getFileStatus(p).isDirectory():
+        return [p]
+    return [st.getPath() for st in fs.listStatus(p)
+            if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+
+
+def header_line_separator(spark: SparkSession, path) -> str:
+    """How the header of one CSV file ends: '\\r\\n' or '\\n'.
+
+    The header is read up to its own line end; line ends inside quoted names
+    don't count, and neither does anything in the data.
+    """
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    quoted, last = False, 0
     try:
-        head = bytes(stream.readNBytes(probe_bytes))
+        while block := bytes(stream.readNBytes(4096)):
+            for byte in block:
+                if byte == 34:
+                    quoted = not quoted
+                elif byte == 10 and not quoted:
+                    return "\r\n" if last == 13 else "\n"
+                last = byte
     finally:
         stream.close()
-    return "\r\n" if b"\r\n" in head else "\n"
+    return "\n"
 
 
 def read_csv_strings(spark: SparkSession, spec: TableSpec, path: str,
@@ -67,16 +76,21 @@ def read_csv_tagged(spark: SparkSession, spec: TableSpec, path: str,
     names = spec.column_names
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names]
                           + [T.StructField(BAD_RECORD, T.StringType(), True)])
-    sep = sniff_line_separator(spark, path)
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("enforceSchema", True)
-           .option("multiLine", spec.multiline_text if multiline is None else multiline)
-           .option("escape", '"').option("lineSep", sep).option("encoding", "UTF-8")
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_RECORD)
-           .option("nullValue", NULL_MARK)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    return _tag(raw)
+    by_separator: dict[str, list[str]] = {}
+    for file in _csv_files(spark, path):
+        by_separator.setdefault(header_line_separator(spark, file), []).append(file.toString())
+    if not by_separator:
+        return _tag(spark.createDataFrame([], schema).withColumn("_metadata", F.struct(F.lit("").alias("file_path"), F.lit(0).cast("bigint").alias("file_block_start"))))
+    parts = [_tag(spark.read.schema(schema)
+                  .option("header", True).option("enforceSchema", True)
+                  .option("multiLine", spec.multiline_text if multiline is None else multiline)
+                  .option("escape", '"').option("lineSep", sep).option("encoding", "UTF-8")
+                  .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_RECORD)
+                  .option("nullValue", NULL_MARK)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                  .csv(files))
+             for sep, files in by_separator.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _tag(raw: DataFrame) -> DataFrame:
@@ -87,22 +101,18 @@ def _tag(raw: DataFrame) -> DataFrame:
 
 
 def number_lines(tagged: DataFrame) -> DataFrame:
-    """1-based data line numbers in (file path, position in file) order.
+    """1-based data line numbers in (file, position in file) order.
 
     A split's rows carry consecutive sequence numbers, so a row's line is
     the number of rows in earlier splits plus its place in its own split.
-    Only one row per split is aggregated; the rows themselves are never
-    sorted or shuffled unless there are too many splits to broadcast.
+    Only one row per split is aggregated and ordered.
     """
     splits = (tagged.groupBy(_FILE, _BLOCK)
               .agg(F.min(_SEQ).alias("__first"), F.count(F.lit(1)).alias("__n")))
-    if splits.count() > MAX_BROADCAST_SPLITS:
-        return with_position(tagged, [F.col(_FILE), F.col(_BLOCK), F.col(_SEQ)], out=LINE).drop(
-            _FILE, _BLOCK, _SEQ)
-    earlier = Window.orderBy(_FILE, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(*file_order(_FILE), _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(_FILE, _BLOCK, "__first",
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    return (tagged.join(F.broadcast(offsets), [_FILE, _BLOCK])
+    return (tagged.join(offsets, [_FILE, _BLOCK])
             .withColumn(LINE, F.col(_SEQ) - F.col("__first") + F.col("__before") + F.lit(1))
             .drop(_FILE, _BLOCK, _SEQ, "__first", "__before"))
 
@@ -153,8 +163,23 @@ def typed(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """One table's CSV as typed rows in file order, bound by position."""
-    return typed(read_csv_strings(spark, spec, path), spec).orderBy(LINE).drop(LINE)
+    """One table's CSV as typed rows in file order, bound by position.
+
+    Reading fails with the line and value if a field does not fit its column
+    or a line has the wrong number of fields; :func:`check_csv_types` lists all
+    of them.
+    """
+    raw = read_csv_strings(spark, spec, path)
+
+    def checked(name: str, t: T.DataType) -> Column:
+        c = F.col(name)
+        fits = c.isNull() | _fits(c, t)
+        where = F.concat(F.lit(f"{spec.name}: line "), F.col(LINE).cast("string"))
+        return (F.when(F.col(BAD_RECORD).isNotNull(), F.raise_error(F.concat(where, F.lit(" has the wrong number of fields"))))
+                .when(~fits, F.raise_error(F.concat(where, F.lit(f", {name} does not fit its type: "), c)))
+                .otherwise(c if isinstance(t, T.StringType) else c.try_cast(t)).cast(t).alias(name))
+
+    return raw.select(*[checked(c, t) for c, t in spec.columns], LINE).orderBy(LINE).drop(LINE)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -57,16 +57,20 @@ class TableStore:
         finally:
             stream.close()
 
-    def segments(self, name: str) -> list[str]:
-        versions = self._versions(name)
-        if not versions:
+    def version(self, name: str) -> int:
+        """The version of a table that is published now, 0 before the first."""
+        return max(self._versions(name), default=0)
+
+    def segments(self, name: str, version: int | None = None) -> list[str]:
+        version = self.version(name) if version is None else version
+        if not version:
             return []
-        text = self._read_text(f"{self._table_dir(name)}/{_MANIFEST}{versions[-1]:012d}")
+        text = self._read_text(f"{self._table_dir(name)}/{_MANIFEST}{version:012d}")
         return [s for s in text.split("\n") if s]
 
-    def _publish(self, name: str, segments: list[str]) -> None:
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
+    def _publish(self, name: str, segments: list[str], after: int) -> None:
+        """Publish the version after the one that the change started from."""
+        nxt = after + 1
         tmp = self._Path(f"{self._table_dir(name)}/_tmp-{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         try:
@@ -74,7 +78,7 @@ class TableStore:
         finally:
             out.close()
         final = self._Path(f"{self._table_dir(name)}/{_MANIFEST}{nxt:012d}")
-        if not self._fs.rename(tmp, final):
+        if self._fs.exists(final) or not self._fs.rename(tmp, final):
             self._fs.delete(tmp, False)
             raise RuntimeError(f"concurrent change to table {name}; nothing published")
 
@@ -85,8 +89,9 @@ class TableStore:
 
     def commit_segment(self, name: str, segment: str, append: bool) -> None:
         """Publish a fully written segment as the table or as an addition to it."""
-        current = self.segments(name) if append else []
-        self._publish(name, current + [segment])
+        version = self.version(name)
+        current = self.segments(name, version) if append else []
+        self._publish(name, current + [segment], version)
 
     def write(self, name: str, df: DataFrame, append: bool = False) -> None:
         seg = self.new_segment_path(name)
@@ -94,7 +99,7 @@ class TableStore:
         self.commit_segment(name, seg, append)
 
     def truncate(self, name: str) -> None:
-        self._publish(name, [])
+        self._publish(name, [], self.version(name))
 
     def read(self, spec: TableSpec | str, schema=None) -> DataFrame:
         spec = TABLES[spec] if isinstance(spec, str) and spec in TABLES else spec

@@ -129,7 +129,9 @@ def stream_dedup_reviews(reviews: DataFrame, sink_dir: str, checkpoint: str,
     state holds 32 bytes per row instead of its comment texts.
     """
     cols = reviews.columns
-    row_json = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    row_json = F.to_json(F.struct(*cols), {
+        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     keyed = reviews.withColumn("__row_key", F.sha2(row_json, 256))
     distinct = keyed.dropDuplicates(["__row_key"]).select(*cols)
     return _start(distinct.writeStream.format("parquet").option("path", sink_dir), checkpoint, once)
