@@ -53,6 +53,10 @@ def pairs_between_groups(entries: DataFrame, links: DataFrame, possible: str = "
     mixed = (entries.join(centres, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
              .select("*", F.min("label").over(key).alias("main"), F.max("label").over(key).alias("last"))
              .filter("main <> last").drop("last"))
+    # Each pair is made at the smallest key that finds it, not at all that do.
+    own = mixed.groupBy("set_id").agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("asks"), F.col("key"))).alias("asked"))
+    mixed = mixed.join(own, "set_id")
+    once = "key = least(array_min(array_intersect(asked, other_keys)), array_min(array_intersect(keys, other_asked))) and (label = main or other_set_id < set_id)"
     others = mixed.filter("label <> main").select("key", *(F.col(c).alias(f"other_{c}") for c in mixed.columns if c != "key"))
-    return (others.join(mixed, "key").filter(f"label <> other_label and (asks or other_asks) and {possible}")
+    return (others.join(mixed, "key").filter(f"label <> other_label and (asks or other_asks) and {possible} and {once}")
             .select(*ordered("other_set_id", "set_id")).distinct())

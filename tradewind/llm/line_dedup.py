@@ -51,6 +51,10 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
     return bool(states[-1] >> edits + len(a) - len(b) & 1)
 
 
+#: Columns that count the bytes of a line by their last three bits.
+_SHAPE = [f"bytes{k}" for k in range(8)]
+
+
 class _Lines:
     """The lines of at least ``MIN_BYTES`` bytes of some texts, with hashes."""
 
@@ -120,9 +124,10 @@ def _contents(wanted: Members):
             lines = _Lines(batch.column("text"))
             new = lines.first_met(seen)
             new = new[wanted.may_hold(lines.hashes[new])] if len(new) else new
+            chosen = [lines.data[a:b] for a, b in zip(lines.starts[new], lines.ends[new])]
+            shapes = np.array([np.bincount(c & 7, minlength=8) for c in chosen], np.int64).reshape(-1, 8)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lines.hashes[new]), pa.array([lines.data[a:b].tobytes() for a, b in zip(lines.starts[new], lines.ends[new])], pa.binary())],
-                ["set_id", "content"])
+                [pa.array(lines.hashes[new]), pa.array([c.tobytes() for c in chosen], pa.binary()), *map(pa.array, shapes.T.copy())], ["set_id", "content", *_SHAPE])
     return run
 
 
@@ -143,16 +148,18 @@ def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         keys.select("*", F.min("set_id").over(key).alias("centre"), F.max("set_id").over(key).alias("last"), F.max("own").over(key).alias("indexed"))
         .filter("centre <> last and indexed").select("key", "set_id", "centre", F.lit(True).alias("asks")), "line-keys")
     wanted = members(entries.select("set_id"))
-    contents = stored(docs.select("text").mapInArrow(_contents(wanted), "set_id long, content binary")
-                      .groupBy("set_id").agg(F.first("content").alias("content")), "line-contents")
+    contents = stored(docs.select("text").mapInArrow(_contents(wanted), f"set_id long, content binary, {' long, '.join(_SHAPE)} long")
+                      .groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("content", *_SHAPE))), "line-contents")
 
     def links(pairs: DataFrame) -> DataFrame:
-        full = (pairs.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b"))
+        full = (pairs.join(contents.selectExpr("set_id as a", "content as left"), "a").join(contents.selectExpr("set_id as b", "content as right"), "b"))
         return full.mapInArrow(_verify(edits), "a long, b long")
 
     first = entries.select(*ordered("centre", "set_id")).filter("a <> b").distinct()
     found = stored(links(first), "line-links")
-    rest = pairs_between_groups(entries, found).join(first, ["a", "b"], "left_anti")
+    # An edit changes two of these counts by one at most.
+    alike = " + ".join(f"abs({c} - other_{c})" for c in _SHAPE)
+    rest = pairs_between_groups(entries.join(contents.drop("content"), "set_id"), found, f"{alike} <= {2 * edits}").join(first, ["a", "b"], "left_anti")
     groups = connected_components(found.unionByName(links(rest)))
     return groups.select(F.col("node").cast("long").alias("line"), F.col("component").cast("long").alias("class"))
 
