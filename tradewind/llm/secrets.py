@@ -116,5 +116,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of secrets in each document, with a checksum of the places."""
     found = scan(read_table(spark, data_dir, "documents"), work_path(spark, "secret-ledger"))
     spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    counts = [F.size(F.filter("findings", lambda x, k=r.kind: x["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in RULES]
+    kinds = F.transform("findings", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in RULES]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
