@@ -44,8 +44,9 @@ class Counter:
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            for part in set(parts) - self.known.keys():
-                self.known[part] = len(self.encoding.encode_ordinary(part))
+            for part in parts:
+                if part not in self.known:
+                    self.known[part] = len(self.encoding.encode_ordinary(part))
             return list(map(self.known.__getitem__, parts))
 
     def leaves(self, parts: list[str]) -> tuple[list[int], list[int]]:
