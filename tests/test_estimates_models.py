@@ -132,3 +132,26 @@ def test_buyer_seller_components_consistent(spark, sf0001):
     for comp, members in comps.items():
         assert min(m.seller_id for m in members) == comp
         assert all(m.n_sellers == len(members) for m in members)
+
+
+def test_buyer_seller_components_match_union_find(spark, sf0001):
+    t = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("order_items", "order_headers", "customers")}
+    pairs = (t["order_items"].join(t["order_headers"], "order_id").join(t["customers"], "customer_id")
+             .filter("customer_unique_id is not null").select("seller_id", "customer_unique_id").distinct().collect())
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for seller, person in pairs:
+        parent[root(("s", seller))] = root(("p", person))
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(root(node), []).append(node)
+    want = set()
+    for nodes in groups.values():
+        sellers = [n for kind, n in nodes if kind == "s"]
+        want |= {(s, min(sellers), len(sellers), len(nodes) - len(sellers)) for s in sellers}
+    assert {tuple(r) for r in runners.buyer_seller_components(spark, sf0001).collect()} == want

@@ -135,9 +135,9 @@ def delivery_time_by_distance_band(db) -> DataFrame:
     c = centroids.select(F.col("zip_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     s = centroids.select(F.col("zip_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
     legs = (db["order_items"].select("order_id", "seller_id").distinct()
-            .join(sellers, "seller_id", "left").join(s, "s_zip", "left")
-            .join(db["order_headers"].select("order_id", "customer_id").join(customers, "customer_id")
-                  .join(c, "c_zip", "left"), "order_id")
+            .join(sellers.join(s, "s_zip", "left"), "seller_id", "left")
+            .join(db["order_headers"].select("order_id", "customer_id")
+                  .join(customers.join(c, "c_zip", "left"), "customer_id"), "order_id")
             .select("order_id", haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
                     .alias("km")))
     per_order = legs.groupBy("order_id").agg(

@@ -25,6 +25,7 @@ from tradewind.operators.ranking import with_input_position
 from tradewind.plans.customers import RFM_AS_OF, person_orders
 from tradewind.plans.geography import zip_prefix_centroids
 from tradewind.functions.geo import haversine_km
+from tradewind.session import checkpoint_root
 
 # Reviews and orders from this date on are held out for testing.
 SPLIT_DATE = dt.datetime(2019, 7, 1)
@@ -146,11 +147,10 @@ def _order_place_features(db) -> DataFrame:
                                        F.col("customer_zip_code_prefix").alias("c_zip"))
     sellers = db["sellers"].select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("s_zip"))
     per_seller = db["order_items"].groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("k"))
-    o = db["order_headers"].select("order_id", "customer_id").join(customers, "customer_id")
     c = centroids.select(F.col("zip_prefix").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
+    o = db["order_headers"].select("order_id", "customer_id").join(customers.join(c, "c_zip", "left"), "customer_id")
     s = centroids.select(F.col("zip_prefix").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    rows = (per_seller.join(sellers, "seller_id", "left").join(o, "order_id")
-            .join(c, "c_zip", "left").join(s, "s_zip", "left")
+    rows = (per_seller.join(sellers.join(s, "s_zip", "left"), "seller_id", "left").join(o, "order_id")
             .withColumn("km", haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))))
     return (rows.groupBy("order_id")
             .agg(F.first("customer_state", ignorenulls=True).alias("customer_state"),
@@ -176,6 +176,9 @@ def predict_late_delivery(db, split: dt.datetime = SPLIT_DATE, seed: int = 3) ->
     feats = (known.join(order_facts(db), "order_id", "left").join(_order_place_features(db), "order_id", "left")
              .na.fill(0.0, ["n_items", "n_sellers", "value", "freight", "weight", "same_state"])
              .na.fill(-1.0, ["distance_km"]).na.fill("?", ["customer_state", "seller_state"]))
+    # Stored once: training and scoring both read it.
+    checkpoint_root(o.sparkSession)
+    feats = feats.checkpoint()
     cut = F.lit(split).cast("timestamp_ntz")
     train = feats.filter(F.col("purchase") < cut)
     test = feats.filter(F.col("purchase") >= cut)
