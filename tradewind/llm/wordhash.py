@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text processed at a time; a longer document makes a slice of its own.
-SLICE_BYTES = 2 << 20
+#: Text processed at a time; a longer document makes a slice of its own.  The arrays
+#: made for a slice take up to a hundred times its bytes.
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
