@@ -31,6 +31,8 @@ QUADRATIC_FROM = 2048
 #: Sequences that are balanced against each other.
 POOL = 256
 CACHED_WORDS = 500_000
+#: Text encoded at a time; in smaller parts new words are looked for more often.
+ENCODED_BYTES = 2 << 20
 
 #: The word pattern of the vocabulary, for lower-case text of Latin-1 characters.
 _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
@@ -150,7 +152,7 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
                     [pa.array(c, t) for c, t in zip(out, (doc_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=ENCODED_BYTES):
             doc_type = batch.schema.field("doc_id").type
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), codes.encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids += END_OF_DOCUMENT.to_bytes(4, "little")
