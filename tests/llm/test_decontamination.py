@@ -1,4 +1,5 @@
 import random
+import unicodedata
 
 import numpy as np
 
@@ -48,6 +49,15 @@ def test_same_documents_as_comparing_all(spark, docs):
     assert {r.doc_id for r in clean.collect()} == {d for d, _ in rows} - {d for d, _ in expected}
 
 
+def test_case_and_punctuation_do_not_count(spark, docs):
+    item = "«Où est l’école?» – demanda Élodie, née à Gießen; «très loin», répondit-il. (Ça, c'est sûr!)"
+    bare = "".join(c if c.isalnum() else " " for c in item)
+    rows = [(1, item.upper()), (2, bare), (3, unicodedata.normalize("NFD", bare.upper())), (4, item.replace("’", "'").replace(" – ", "--")), (5, "?!, «» –")]
+    benchmark = spark.createDataFrame([(1, item), (2, "?!")], "item_id long, text string")
+    found = contaminated(docs(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.end_word, r.distance) for r in found) == [(d, 1, 0, 17, 0) for d in (1, 2, 3, 4)]
+
+
 def test_odd_rows(spark, docs):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "one two three four five six seven"), (3, "one two three four five six seven"), (None, "no id here")], "item_id long, text string")
     rows = [(1, None), (2, ""), (None, "One two\tthree four five SIX seven"), (4, "x " * 40000 + "one two three four 5 six seven"), (5, "one two"), (6, "six seven")]

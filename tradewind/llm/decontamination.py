@@ -4,8 +4,8 @@ An item may differ from a passage by an error budget: word insertions,
 deletions and replacements.  Split into one piece more than the budget, at
 least one piece occurs in the passage unchanged.  Exact hits of piece starts are
 looked up for all words of a text at once; around each hit, the item is compared
-with the text by bit-parallel edit distance over words.  Case and white space
-don't count.
+with the text by bit-parallel edit distance over words.  Words are runs of letters
+and digits; case, punctuation and white space don't count.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.storage import read_table
-from tradewind.llm.wordhash import run_hashes, slices, words_of
+from tradewind.llm.wordhash import plain_words, run_hashes, slices
 
 #: Share of an item's words that may differ.
 ERROR_SHARE = 0.15
@@ -64,7 +64,7 @@ class Items:
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array, share: float) -> Items:
-        found = words_of(texts)
+        found = plain_words(texts)
         words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
         budgets = [int(len(w) * share) for w in words]
         pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
@@ -104,7 +104,7 @@ def _passages(items: Items, words: np.ndarray, hits: list[tuple[int, int, int]])
 
 def _found(items: Items, lookups: list, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
     """Place of the text, item, first word, end and distance of each passage."""
-    words = words_of(texts)
+    words = plain_words(texts)
     hits: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
     for width, table, hashes in lookups:
         runs = run_hashes(words.hashes, width)
@@ -156,8 +156,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = ERROR_SHA
     ``docs(doc_id, text)`` within the error budget of an item of
     ``benchmark(item_id, text)``.
 
-    The budget is ``share`` of the item's words, rounded down.  Null or blank
-    texts and items match nothing.  Repeated rows report each for itself.  A
+    The budget is ``share`` of the item's words, rounded down.  Texts and items
+    without letters and digits match nothing.  Repeated rows report each for itself.  A
     passage is reported once for each item; other columns are ignored.
     """
     kind = dict(docs.dtypes)["doc_id"]

@@ -8,6 +8,7 @@ word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -83,6 +84,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """Words of letters, digits and combining marks alone, by Unicode rules for case
+    and punctuation; bytes and their places are those of the text so changed."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    foreign = pc.invert(pc.string_is_ascii(texts))
+    if pc.any(foreign).as_py():
+        changed = pa.array([unicodedata.normalize("NFC", t).casefold() for t in texts.filter(foreign).to_pylist()], pa.large_string())
+        texts = pc.replace_with_mask(texts, foreign, pc.replace_substring_regex(changed, r"[^\p{L}\p{N}\p{M}]+", " "))
+    return words_of(texts, PUNCTUATION)
+
+
 def words_of(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
     """Words of all texts; ``between`` tells which byte values separate them."""
     data, text = text_bytes(texts)
