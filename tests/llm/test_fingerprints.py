@@ -33,6 +33,15 @@ def test_neighbours_and_edits(docs):
     assert np.mean([r.near_edited for r in long]) > np.mean([r.near_next for r in long]) + 0.3
 
 
+def test_ids_of_64_bits_keep_their_rows_and_neighbours(docs):
+    rnd = random.Random(3)
+    rows = [(rnd.randrange(-1 << 63, 1 << 63), f"{k} " * 9) for k in range(500)] + [((1 << 63) - 1, "last"), (None, "none")]
+    found = {r.doc_id: r.edited_sha256 for r in compared_with_edits(docs(rows)).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0), reverse=True)
+    expected = {d: sha256((t[:len(t) - len(t) // 3] + after[:len(t) // 3]).encode()).hexdigest() for (d, t), (_, after) in zip(order, [*order[1:], order[0]])}
+    assert found == expected
+
+
 def test_odd_rows(docs):
     rows = [(1, "same text"), (2, "same text"), (None, "x"), (None, "x"), (2, "same text"), (3, "w " * 100000)]
     found = compared_with_edits(docs(rows)).collect()

@@ -159,6 +159,17 @@ def _segments(bounds: np.ndarray):
     return run
 
 
+def _largest(cuts: np.ndarray):
+    """The largest id up to each cut and above the one before, for each batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.sort(batch.column("id").to_numpy())
+            place = np.searchsorted(cuts, ids, "left")
+            last = np.flatnonzero(np.diff(place, append=len(cuts)))
+            yield pa.RecordBatch.from_arrays([pa.array(place[last]), pa.array(ids[last])], ["cut", "id"])
+    return run
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` in ranges of descending ids, each followed by the row
     that comes next, so that neighbours can be read in one pass."""
@@ -166,7 +177,10 @@ def with_next(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(np.iinfo(np.int64).min)))
     cuts = docs.agg(F.percentile_approx(ids, [k / parts for k in range(1, parts)] or [1.0], F.lit(100 * parts)).alias("cuts"), F.max(ids).alias("top")).first()
-    bounds = np.unique(np.array([*(cuts.cuts or []), cuts.top if cuts.top is not None else 0], np.int64))
+    near = np.unique(np.array([*(cuts.cuts or []), cuts.top if cuts.top is not None else 0], np.int64))
+    # Percentiles are rounded to doubles, but a range must end at an id that occurs.
+    ends = docs.select(ids.alias("id")).mapInArrow(_largest(near), "cut long, id long").groupBy("cut").agg(F.max("id").alias("id")).toArrow()
+    bounds = np.sort(ends["id"].to_numpy()) if ends.num_rows else near
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(_segments(bounds), "doc_id long, text string, segment long, borrowed boolean")
             .repartition(parts, "segment").sortWithinPartitions("segment", "borrowed", F.desc_nulls_last("doc_id"), "text"))
