@@ -1,6 +1,6 @@
 import random
 
-from tradewind.llm.line_dedup import MIN_BYTES, MIN_EDIT_BYTES, within, without_repeated_lines
+from tradewind.llm.line_dedup import BYTE_EDITS, MIN_BYTES, WORD_EDITS, allowed, within, without_repeated_lines
 
 
 def distance(a, b):
@@ -30,7 +30,13 @@ def test_banded_distance_equals_the_full_table():
             assert within(a.encode(), b.encode(), edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
-def brute_force(rows, edits):
+def alike(a, b):
+    x, y = a.split(b" "), b.split(b" ")
+    return (within(a, b, allowed(min(len(a), len(b)), BYTE_EDITS))
+            or within(x, y, allowed(min(len(x), len(y)), WORD_EDITS)))
+
+
+def brute_force(rows):
     lines = sorted((d, p, x.encode()) for d, t in rows for p, x in enumerate((t or "").split("\n")) if len(x.encode()) >= MIN_BYTES)
     group = list(range(len(lines)))
 
@@ -41,7 +47,7 @@ def brute_force(rows, edits):
 
     for i, (_, _, a) in enumerate(lines):
         for j, (_, _, b) in enumerate(lines[:i]):
-            if a == b or min(len(a), len(b)) >= MIN_EDIT_BYTES and within(a, b, edits):
+            if alike(a, b):
                 x, y = sorted((top(i), top(j)))
                 group[y] = x
     gone = {lines[i][:2] for i in range(len(lines)) if top(i) != i}
@@ -53,7 +59,28 @@ def test_same_lines_as_comparing_all_pairs(docs):
     pool = ["".join(rnd.choice("abcdefgh ") for _ in range(rnd.choice([5, 19, 20, 59, 60, 61, 62, 90, 300]))) for _ in range(40)]
     rows = [(d, "\n".join(edited(rnd, x, rnd.choice([0, 0, 1, 2, 3, 5])) for x in rnd.choices(pool, k=rnd.randint(1, 6)))) for d in range(60)]
     found = {r.doc_id: r.text for r in without_repeated_lines(docs(rows)).collect()}
-    assert found == brute_force(rows, 2)
+    assert found == brute_force(rows)
+
+
+def test_same_lines_with_changed_words(docs):
+    rnd = random.Random(3)
+    words = [f"word{k}" for k in range(30)]
+    pool = [[rnd.choice(words) for _ in range(rnd.choice([18, 19, 20, 21, 40, 59, 60, 61, 62, 179, 180, 182]))] for _ in range(25)]
+    rows = []
+    for d in range(90):
+        line = list(rnd.choice(pool))
+        for _ in range(rnd.choice([0, 1, 1, 2, 3, 4])):
+            k = rnd.randrange(len(line))
+            line[k:k + 1] = rnd.choice([[], ["something"], [line[k], "else", ]])
+        rows.append((d, " ".join(line)))
+    found = {r.doc_id: r.text for r in without_repeated_lines(docs(rows)).collect()}
+    assert found == brute_force(rows)
+
+
+def test_short_and_long_lines_with_a_small_change_go(docs):
+    long = "This notice is printed below every article of the paper and names the editor of the week, who is at present Miller, with all readers' letters."
+    rows = [(1, f"Thanks for reading this page.\n{long}"), (2, f"Thanks for reading, this page.\n{long.replace('Miller', 'Castellano')}")]
+    assert {r.doc_id: r.removed_lines for r in without_repeated_lines(docs(rows)).collect()} == {1: 0, 2: 1}
 
 
 def test_odd_rows(docs):

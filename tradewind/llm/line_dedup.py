@@ -2,14 +2,16 @@
 
 A line within ``t`` edits of another keeps at least one of that line's ``t + 1``
 segments unchanged.  Each line is therefore indexed by its segments and probes
-the segments of lines of its length and up to ``t`` bytes shorter, at the few
+the segments of lines of its length and up to ``t`` units shorter, at the few
 places where they can lie.  Lines that share a segment are compared by a banded
-bit-parallel edit distance.  Edits are counted on UTF-8 bytes.
+bit-parallel edit distance.  Edits are counted on UTF-8 bytes and also on whole
+words, and more are allowed in longer lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,22 @@ from tradewind.llm.storage import read_table, stored
 from tradewind.llm.wordhash import mix, run_hasher, slices, text_bytes
 from tradewind.operators.graph import connected_components
 
-#: Edits within which two lines count as the same.
-EDITS = 2
 #: Shorter lines recur by chance: they always stay.
 MIN_BYTES = 20
-#: From here on lines are also compared by edits, so that those are a small share.
-MIN_EDIT_BYTES = 60
+#: From so many bytes of the shorter line on, so many changed bytes make no new line.
+BYTE_EDITS = ((MIN_BYTES, 1), (60, 2))
+#: The same for words, which end at each space: one more whenever a line is three times as long.
+WORD_EDITS = ()
 
 
-def within(a: bytes, b: bytes, edits: int) -> bool:
-    """True if ``a`` becomes ``b`` by at most so many byte insertions, deletions or
-    replacements.  Bit ``edits + d`` of state ``e`` says that after ``i`` bytes of
+def allowed(size: int, bands: tuple[tuple[int, int], ...]) -> int:
+    """Edits allowed for a line of so many bytes or words."""
+    return max((edits for least, edits in bands if size >= least), default=0)
+
+
+def within(a: bytes | list[bytes], b: bytes | list[bytes], edits: int) -> bool:
+    """True if ``a`` becomes ``b`` by at most so many insertions, deletions or
+    replacements of bytes, or of words in lists.  Bit ``edits + d`` of state ``e`` says that after ``i`` bytes of
     ``b`` the first ``i + d`` of ``a`` can be read with ``e`` edits."""
     if abs(len(a) - len(b)) > edits:
         return False
@@ -51,8 +58,18 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
     return bool(states[-1] >> edits + len(a) - len(b) & 1)
 
 
-#: Columns that count the bytes of a line by their last three bits.
-_SHAPE = [f"bytes{k}" for k in range(8)]
+def same(a: bytes, b: bytes) -> bool:
+    """True if two lines differ by no more bytes, or no more words, than allowed."""
+    if within(a, b, allowed(min(len(a), len(b)), BYTE_EDITS)):
+        return True
+    x, y = a.split(b" "), b.split(b" ")
+    edits = allowed(min(len(x), len(y)), WORD_EDITS)
+    return edits > 0 and within(x, y, edits)
+
+
+#: Columns that count the bytes of a line by their last three bits, and its words by those of their hash.
+_SHAPES = {"byte": [f"bytes{k}" for k in range(8)], "word": [f"words{k}" for k in range(8)]}
+_COUNTS = [*_SHAPES["byte"], *_SHAPES["word"], "byte_edits", "word_edits"]
 
 
 class _Lines:
@@ -69,11 +86,13 @@ class _Lines:
         self.hash_of = run_hasher(self.data)
         self.hashes = mix(self.hash_of(self.starts, self.ends) + (self.ends - self.starts).astype(np.uint64)).view(np.int64)
 
+        self.spaces = np.flatnonzero(self.data == 32)
+
     def first_met(self, seen: set[int]) -> np.ndarray:
-        """Places of lines that are long enough for edits and not in ``seen`` yet."""
+        """Places of lines that are not in ``seen`` yet."""
         new = []
-        for k in np.flatnonzero(self.ends - self.starts >= MIN_EDIT_BYTES).tolist():
-            if (value := int(self.hashes[k])) not in seen:
+        for k, value in enumerate(self.hashes.tolist()):
+            if value not in seen:
                 seen.add(value)
                 new.append(k)
         return np.array(new, np.int64)
@@ -87,34 +106,59 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", "doc_id", "place", "line"])
 
 
-def segment_keys(lines: _Lines, chosen: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def segment_keys(lines: _Lines, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Keys, the lines that have them, and whether they are segments of these lines
     themselves or places where a segment of a line as long or shorter may lie."""
-    starts, sizes = lines.starts[chosen], (lines.ends - lines.starts)[chosen]
-    for shorter in range(edits + 1):
-        other = sizes - shorter
-        for part in range(edits + 1):
-            short = other // (edits + 1)
-            first_long = edits + 1 - other % (edits + 1)
-            place = part * short + np.maximum(0, part - first_long)
-            length = short + (part >= first_long)
-            salt = mix((other * (edits + 1) + part).astype(np.uint64))
-            for move in range(max(-part, shorter - (edits - part)), min(part, shorter + edits - part) + 1):
-                at = starts + place + move
-                fits = (place + move >= 0) & (place + move + length <= sizes)
-                yield mix(lines.hash_of(at[fits], (at + length)[fits]) + salt[fits]), chosen[fits], not shorter and not move
-
-
-def _segments(edits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in slices(batches):
-            lines = _Lines(batch.column("text"))
-            for keys, owners, own in segment_keys(lines, lines.first_met(seen), edits):
-                if len(keys):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(lines.hashes[owners]), pa.array(np.full(len(keys), own))], ["key", "set_id", "own"])
-    return run
+    starts, ends = lines.starts[chosen], lines.ends[chosen]
+    before, spaces = np.searchsorted(lines.spaces, starts), np.append(lines.spaces, 0)
+    words = np.searchsorted(lines.spaces, ends) - before + 1
+
+    def bytes_at(rows: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return starts[rows] + at, starts[rows] + to
+
+    def words_at(rows: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (np.where(at == 0, starts[rows], spaces[before[rows] + at - 1] + 1),
+                np.where(to == words[rows], ends[rows], spaces[np.minimum(before[rows] + to - 1, len(spaces) - 1)]))
+
+    for sizes, bands, span, kind in ((ends - starts, BYTE_EDITS, bytes_at, 0), (words, WORD_EDITS, words_at, 1 << 40)):
+        for (least, edits), (most, _) in zip(bands, [*bands[1:], (1 << 62, 0)]):
+            for shorter in range(edits + 1):
+                rows = np.flatnonzero((sizes - shorter >= least) & (sizes - shorter < most))
+                if len(rows):
+                    for keys, owners, own in _band_keys(lines, rows, sizes[rows], shorter, edits, span, kind):
+                        yield keys, chosen[owners], own
+
+
+def _band_keys(lines: _Lines, rows: np.ndarray, sizes: np.ndarray, shorter: int, edits: int, span, kind: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Keys of lines that look for others so much shorter, all with the same number of edits."""
+    other = sizes - shorter
+    for part in range(edits + 1):
+        short = other // (edits + 1)
+        first_long = edits + 1 - other % (edits + 1)
+        place = part * short + np.maximum(0, part - first_long)
+        length = short + (part >= first_long)
+        salt = mix((other * (edits + 1) + part + kind).astype(np.uint64))
+        for move in range(max(-part, shorter - (edits - part)), min(part, shorter + edits - part) + 1):
+            at = place + move
+            fits = (at >= 0) & (at + length <= sizes)
+            yield mix(lines.hash_of(*span(rows[fits], at[fits], (at + length)[fits])) + salt[fits]), rows[fits], not shorter and not move
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()
+    for batch in slices(batches):
+        lines = _Lines(batch.column("text"))
+        for keys, owners, own in segment_keys(lines, lines.first_met(seen)):
+            if len(keys):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(lines.hashes[owners]), pa.array(np.full(len(keys), own))], ["key", "set_id", "own"])
+
+
+def _counts(line: bytes) -> list[int]:
+    """The values of ``_COUNTS`` for a line."""
+    words = line.split(b" ")
+    return [*np.bincount(np.frombuffer(line, np.uint8) & 7, minlength=8).tolist(), *np.bincount([crc32(w) & 7 for w in words], minlength=8).tolist(),
+            allowed(len(line), BYTE_EDITS), allowed(len(words), WORD_EDITS)]
 
 
 def _contents(wanted: Members):
@@ -124,42 +168,40 @@ def _contents(wanted: Members):
             lines = _Lines(batch.column("text"))
             new = lines.first_met(seen)
             new = new[wanted.may_hold(lines.hashes[new])] if len(new) else new
-            chosen = [lines.data[a:b] for a, b in zip(lines.starts[new], lines.ends[new])]
-            shapes = np.array([np.bincount(c & 7, minlength=8) for c in chosen], np.int64).reshape(-1, 8)
+            chosen = [lines.data[a:b].tobytes() for a, b in zip(lines.starts[new], lines.ends[new])]
+            counts = np.array([_counts(c) for c in chosen], np.int64).reshape(-1, len(_COUNTS))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lines.hashes[new]), pa.array([c.tobytes() for c in chosen], pa.binary()), *map(pa.array, shapes.T.copy())], ["set_id", "content", *_SHAPE])
+                [pa.array(lines.hashes[new]), pa.array(chosen, pa.binary()), *map(pa.array, counts.T.copy())], ["set_id", "content", *_COUNTS])
     return run
 
 
-def _verify(edits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [within(x, y, edits) for x, y in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = [same(x, y) for x, y in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``line, class``: hashes of lines that are within ``edits`` of another one, and
+def similar_lines(docs: DataFrame) -> DataFrame:
+    """``line, class``: hashes of lines that are within a few edits of another one, and
     the group that these links form."""
     key = Window.partitionBy("key")
-    keys = docs.select("text").mapInArrow(_segments(edits), "key long, set_id long, own boolean")
+    keys = docs.select("text").mapInArrow(_segments, "key long, set_id long, own boolean")
     entries = stored(
         keys.select("*", F.min("set_id").over(key).alias("centre"), F.max("set_id").over(key).alias("last"), F.max("own").over(key).alias("indexed"))
         .filter("centre <> last and indexed").select("key", "set_id", "centre", F.lit(True).alias("asks")), "line-keys")
     wanted = members(entries.select("set_id"))
-    contents = stored(docs.select("text").mapInArrow(_contents(wanted), f"set_id long, content binary, {' long, '.join(_SHAPE)} long")
-                      .groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("content", *_SHAPE))), "line-contents")
+    contents = stored(docs.select("text").mapInArrow(_contents(wanted), f"set_id long, content binary, {' long, '.join(_COUNTS)} long")
+                      .groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("content", *_COUNTS))), "line-contents")
 
     def links(pairs: DataFrame) -> DataFrame:
         full = (pairs.join(contents.selectExpr("set_id as a", "content as left"), "a").join(contents.selectExpr("set_id as b", "content as right"), "b"))
-        return full.mapInArrow(_verify(edits), "a long, b long")
+        return full.mapInArrow(_verify, "a long, b long")
 
     first = entries.select(*ordered("centre", "set_id")).filter("a <> b").distinct()
     found = stored(links(first), "line-links")
     # An edit changes two of these counts by one at most.
-    alike = " + ".join(f"abs({c} - other_{c})" for c in _SHAPE)
-    rest = pairs_between_groups(entries.join(contents.drop("content"), "set_id"), found, f"{alike} <= {2 * edits}").join(first, ["a", "b"], "left_anti")
+    alike = " or ".join(f"{' + '.join(f'abs({c} - other_{c})' for c in shape)} <= 2 * least({unit}_edits, other_{unit}_edits)" for unit, shape in _SHAPES.items())
+    rest = pairs_between_groups(entries.join(contents.drop("content"), "set_id"), found, f"({alike})").join(first, ["a", "b"], "left_anti")
     groups = connected_components(found.unionByName(links(rest)))
     return groups.select(F.col("node").cast("long").alias("line"), F.col("component").cast("long").alias("class"))
 
@@ -181,11 +223,11 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*batch.schema.names[:-1], "removed_lines"])
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` without the lines that an earlier line repeats, and
     ``removed_lines``, their number.
 
-    Of equal lines, and of lines linked by ``edits`` or fewer, the one in the
+    Of equal lines, and of lines linked by as few edits as allowed, the one in the
     document of the smallest id stays, there the first.  Lines under ``MIN_BYTES``
     bytes always stay.  Null texts stay null.  Rows that share an id count as one
     document; rows without an id come last, equal texts as one.  Other columns are
@@ -195,7 +237,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     row = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     kind = dict(docs.dtypes)["doc_id"]
     lines = stored(docs.select(row.alias("row"), "doc_id", "text").mapInArrow(_occurrences, f"row long, doc_id {kind}, place long, line long"), "lines")
-    lines = lines.join(similar_lines(docs, edits), "line", "left").withColumn("class", F.coalesce("class", "line"))
+    lines = lines.join(similar_lines(docs), "line", "left").withColumn("class", F.coalesce("class", "line"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "place")
     kept = lines.groupBy("class").agg(F.min(order).alias("kept"), F.max(order).alias("other")).filter("kept <> other")
     gone = (lines.join(kept, "class").filter((F.col("row") != F.col("kept.row")) | (F.col("place") != F.col("kept.place")))
