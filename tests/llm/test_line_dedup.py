@@ -80,7 +80,7 @@ def test_same_lines_with_changed_words(docs):
 def test_short_and_long_lines_with_a_small_change_go(docs):
     long = "This notice is printed below every article of the paper and names the editor of the week, who is at present Miller, with all readers' letters."
     rows = [(1, f"Thanks for reading this page.\n{long}"), (2, f"Thanks for reading, this page.\n{long.replace('Miller', 'Castellano')}")]
-    assert {r.doc_id: r.removed_lines for r in without_repeated_lines(docs(rows)).collect()} == {1: 0, 2: 1}
+    assert {r.doc_id: r.removed_lines for r in without_repeated_lines(docs(rows)).collect()} == {1: 0, 2: 2}
 
 
 def test_odd_rows(docs):

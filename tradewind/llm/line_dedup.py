@@ -30,7 +30,7 @@ MIN_BYTES = 20
 #: From so many bytes of the shorter line on, so many changed bytes make no new line.
 BYTE_EDITS = ((MIN_BYTES, 1), (60, 2))
 #: The same for words, which end at each space: one more whenever a line is three times as long.
-WORD_EDITS = ()
+WORD_EDITS = tuple((20 * 3 ** k, k + 1) for k in range(16))
 
 
 def allowed(size: int, bands: tuple[tuple[int, int], ...]) -> int:
