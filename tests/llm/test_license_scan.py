@@ -41,8 +41,17 @@ def test_notices_are_found_with_small_changes(docs):
     assert sorted((r.doc_id, r.licence) for r in licences(docs(rows)).collect()) == sorted(expected)
 
 
+def test_common_licences_win_over_reserved_rights(docs):
+    bsd = next(text for name, text in NOTICES if name == "BSD-3-Clause")
+    rows = [(1, f"Copyright (c) 2020, A. Writer. All rights reserved.\n{bsd}"),
+            (2, "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+            (3, "This work is under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+            (4, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.")]
+    assert sorted((r.doc_id, r.licence) for r in licences(docs(rows)).collect()) == [(1, "BSD-3-Clause"), (2, "GPL-3.0"), (3, "CC-BY-NC-SA-4.0"), (4, "MPL-2.0")]
+
+
 def test_odd_rows(docs):
     rows = [(1, None), (2, ""), (None, "all rights reserved"), (None, "all rights reserved"), (4, "Licensed under the GNU General Public License, version 2"), (5, "all " * 50000 + "Rights-reserved")]
     assert sorted((str(r.doc_id), r.licence, r.first_word, r.end_word) for r in licences(docs(rows)).collect()) == [
-        ("5", "proprietary", 49999, 50002), ("None", "proprietary", 0, 3), ("None", "proprietary", 0, 3)]
+        ("4", "GPL-2.0", 0, 9), ("5", "proprietary", 49999, 50002), ("None", "proprietary", 0, 3), ("None", "proprietary", 0, 3)]
     assert licences(docs([])).count() == 0

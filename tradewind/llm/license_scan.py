@@ -25,7 +25,19 @@ MIN_COVERAGE = 0.9
 #: Words of a passage for each word of the wording.
 STRETCH = 1.25
 
-#: Short notices, and the full texts of short licences, by licence.
+#: "All rights reserved" so few words from a licence belongs to its notice.
+NOTICE_WORDS = 40
+
+_GNU = """you can redistribute it and/or modify it under the terms of the GNU {kind} General Public
+License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Short notices, file headers, the full texts of short licences and the titles of long ones, by licence.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
@@ -39,6 +51,25 @@ shall be included in all copies or substantial portions of the Software."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("proprietary", "All rights reserved"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", _GNU.format(kind="", version="2")),
+    ("GPL-3.0", _GNU.format(kind="", version="3")),
+    ("LGPL-2.1", _GNU.format(kind="Lesser", version="2.1")),
+    ("LGPL-3.0", _GNU.format(kind="Lesser", version="3")),
+    ("AGPL-3.0", _GNU.format(kind="Affero", version="3")),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission."""),
+    *((f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International") for short, name in _CC.items()),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0") for short in _CC if short != "BY-NC"),
 )
 
 
@@ -107,11 +138,24 @@ def _passages(words: np.ndarray, wording: np.ndarray, least: int) -> Iterator[tu
             yield start + pairs[0][0], done, len(pairs) / len(target)
 
 
+def _best(found: list[tuple[int, str, float, int, int, int]]) -> Iterator[tuple[int, str, float, int, int]]:
+    """Of overlapping passages of a text the one with the most aligned words, without
+    the reservation of rights that belongs to a licence."""
+    kept: dict[int, list[tuple[str, int, int]]] = {}
+    for k, name, coverage, a, b, _ in sorted(found, key=lambda row: (row[1] == "proprietary", -row[5], -row[2])):
+        near = NOTICE_WORDS if name == "proprietary" else 0
+        others = kept.setdefault(k, [])
+        if not any(a < end + near * (other != name) and start < b + near * (other != name) for other, start, end in others):
+            others.append((name, a, b))
+            yield k, name, coverage, a, b
+
+
 def licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id, licence, coverage, first_word, end_word`` for each passage of
     ``docs(doc_id, text)`` that covers enough of a notice.  Words are runs of letters
     and digits, counted from 0.  Null and blank texts have none; repeated rows are
-    reported each for itself; other columns are ignored."""
+    reported each for itself; other columns are ignored.  Where notices overlap, the one
+    with the most words in common is reported."""
     kind = dict(docs.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +169,9 @@ def licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, mi
                 # Texts with too few of the words in all need no closer look.
                 known = np.concatenate([[0], np.cumsum(_member(words.hashes, wording))])
                 for k in np.flatnonzero(known[words.first[1:]] - known[words.first[:-1]] >= least).tolist():
-                    rows += [(k, name, c, a, b) for a, b, c in _passages(words.hashes[words.first[k]:words.first[k + 1]], wording, least)]
+                    rows += [(k, name, c, a, b, round(c * len(wording))) for a, b, c in _passages(words.hashes[words.first[k]:words.first[k + 1]], wording, least)]
             if rows:
-                owner, name, coverage, start, end = map(list, zip(*rows))
+                owner, name, coverage, start, end = map(list, zip(*_best(rows)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(owner)), pa.array(name), pa.array(coverage, pa.float64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
                     ["doc_id", "licence", "coverage", "first_word", "end_word"])
