@@ -11,9 +11,7 @@ from tradewind.llm.packing import Encoder, assign, packed, vocabulary
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
 
 
 def ids_of(tokenizer, text):
@@ -21,7 +19,7 @@ def ids_of(tokenizer, text):
 
 
 def test_same_ids_as_the_tokenizer(tokenizer):
-    texts = ["", "It's we'RE 'tis the DOG'S can'tt", "ÀÉÎ ß²½ x\x85y\xa0z 100%!?\x1f'' <|endoftext|>", "Σας ΟΔΟΣ", "日本 éte", "İstanbul ſ K", "µg ªº ÿŸ", "a" * 5000]
+    texts = ["", "It's we'RE 'tis the DOG'S can'tt", "ÀÉÎ ß²½ x\x85y\xa0z 100%!?\x1f'' <|endoftext|>", "Σας ΟΔΟΣ", "日本 éte", "İstanbul ſ K", "µg ªº ÿŸ", "a" * 5000, "end <|endoftext|> start", "x<|startoftext|>Y\n“quoted” text e\u0301", " \u0301a  b "]
     rnd = random.Random(3)
     texts += ["".join(chr(rnd.randrange(1, 256)) for _ in range(400)) for _ in range(50)]
     found = Encoder(vocabulary("word_bpe_49k.json")).encode(texts)

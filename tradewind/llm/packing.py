@@ -30,7 +30,10 @@ END_OF_DOCUMENT = 2
 QUADRATIC_FROM = 2048
 #: Sequences that are balanced against each other.
 POOL = 256
+#: Words whose tokens a worker remembers.
 CACHED_WORDS = 500_000
+#: New words encoded in one call.
+JOINED = 500
 #: Text encoded at a time; in smaller parts new words are looked for more often.
 ENCODED_BYTES = 2 << 20
 
@@ -39,25 +42,52 @@ _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit bytes.  Words are encoded once and then
-    looked up; texts outside Latin-1 go through the tokenizer whole."""
+    """Token ids as little-endian 32-bit bytes.  Words are encoded once and then looked
+    up.  No token spans a space, so parts between spaces that are outside Latin-1 or hold
+    a special token are looked up as they are, and go through the tokenizer whole."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        #: Whether a token ends a word.
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in long runs, which are cut where a token ends a word."""
+        for start in range(0, len(words), JOINED * 64):
+            some = words[start:start + JOINED * 64]
+            ids = np.concatenate(self._encode([" ".join(some[i:i + JOINED]) for i in range(0, len(some), JOINED)]))
+            data, cuts = ids.tobytes(), [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+            self.known.update(zip(some, map(data.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
+
+    def _plain(self, text: str) -> bool:
+        return (text.isascii() or _latin(text)) and not self.special.search(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [_WORD.findall(t.lower()) if t.isascii() or _latin(t) else None for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        if new := list(set().union(*filter(None, words)) - self.known.keys()):
-            self.known.update(zip(new, self._encode(new)))
+        words, whole = [], set()
+        for text in texts:
+            if self._plain(text):
+                words.append(_WORD.findall(text.lower()))
+                continue
+            words.append(found := [])
+            for part in text.split(" "):
+                if self._plain(part):
+                    found += _WORD.findall(part.lower())
+                else:
+                    found.append(part)
+                    whole.add(part)
+        if others := list(whole.difference(self.known)):
+            self.known.update(zip(others, [ids.tobytes() for ids in self._encode(others)]))
+        self._learn(list(set().union(*words).difference(self.known)))
         find = self.known.__getitem__
-        return [b"".join(map(find, w)) if w is not None else self._encode([t])[0] for t, w in zip(texts, words)]
+        return [b"".join(map(find, w)) for w in words]
 
 
 def _latin(text: str) -> bool:
