@@ -47,7 +47,7 @@ def test_an_append_never_drops_another_writers_rows(spark, tmp_path):
     started = store.version("numbers")
     store.write("numbers", rows, append=True)
     with pytest.raises(RuntimeError, match="concurrent"):
-        store._publish("numbers", [*store.segments("numbers", started), "late"], started)
+        store.publish("numbers", [*store.segments("numbers", started), "late"], started)
     assert len(store.segments("numbers")) == 2
 
 

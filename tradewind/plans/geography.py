@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.exprs import exact_mean, rounded_ratio, seconds_between
 from tradewind.functions.geo import haversine_km
+from tradewind.operators.ranking import with_position
 
 def N():
     """Row count aggregate."""
@@ -152,3 +153,29 @@ def delivery_time_by_distance_band(db) -> DataFrame:
                  exact_mean("span", 6, 86400, "decimal(20,2)").alias("avg_days"),
                  F.sum("late").cast("bigint").alias("n_late"))
             .withColumn("late_pct", rounded_ratio(F.col("n_late") * 100, "n_orders", out_type="decimal(10,2)")))
+
+
+def misplaced_coordinates(db, limit_km: float = 1000.0) -> DataFrame:
+    """Points further than ``limit_km`` from the middle of their stated state.
+
+    A state's middle is the exact median latitude and longitude of its distinct
+    points.  Points are counted by value, and the values at the middle places are
+    found by running counts over all states in order, so a state of any size is
+    spread over many tasks.
+    """
+    rows = db["geolocation"].select(
+        F.col("geolocation_zip_code_prefix").alias("zip_prefix"), F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng"), F.upper(F.trim("geolocation_state")).alias("state")).dropna(subset=["lat", "lng", "state"])
+    points = rows.groupBy("zip_prefix", "lat", "lng", "state").agg(N().alias("n_rows"))
+    values = (points.select("state", F.explode(F.create_map(F.lit("lat"), F.col("lat"), F.lit("lng"), F.col("lng"))).alias("axis", "value"))
+              .groupBy("state", "axis", "value").agg(N().alias("n")))
+    placed = with_position(values, [F.col("state"), F.col("axis"), F.col("value")], running={"upto": "n"})
+    sizes = placed.groupBy("state", "axis").agg(F.sum("n").alias("size"), F.min(F.col("upto") - F.col("n")).alias("before"))
+    last = F.col("upto") - F.col("before")
+    lower, upper = F.expr("(size + 1) div 2"), F.expr("size div 2 + 1")
+    holds = lambda place: (place > last - F.col("n")) & (place <= last)
+    middles = (placed.join(sizes, ["state", "axis"]).filter(holds(lower) | holds(upper))
+               .groupBy("state").agg(*(((F.min(F.when(F.col("axis") == a, F.col("value"))) + F.max(F.when(F.col("axis") == a, F.col("value")))) / 2).alias(f"middle_{a}") for a in ("lat", "lng"))))
+    km = haversine_km(F.col("lat"), F.col("lng"), F.col("middle_lat"), F.col("middle_lng"))
+    return (points.join(middles, "state").withColumn("km", km).filter(F.col("km") > limit_km)
+            .select("zip_prefix", "lat", "lng", "state", "n_rows", "km"))

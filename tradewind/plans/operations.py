@@ -179,3 +179,13 @@ def seller_state_dispatch_lateness(db) -> DataFrame:
     return (per_seller.join(db["sellers"].select("seller_id", "seller_state"), "seller_id").groupBy("seller_state", "month")
             .agg(F.sum("n").alias("n_items"), F.sum("late").alias("n_late"))
             .select("seller_state", "month", "n_items", "n_late", rounded_ratio(F.col("n_late") * 100, "n_items", out_type="decimal(10,2)").alias("late_pct")))
+
+
+def review_words_by_score(db) -> DataFrame:
+    """Every word of the review messages, with the reviews that contain it, those of
+    them with one or two points, and their mean score.  Case is ignored, accents aren't."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"\p{L}+"), F.lit(0)))
+    return (db["order_reviews"].filter("review_score is not null and review_comment_message is not null")
+            .select("review_score", F.explode(words).alias("word")).groupBy("word")
+            .agg(N().alias("n_reviews"), F.count_if(F.col("review_score") <= 2).alias("n_low"),
+                 exact_mean("review_score", 0, out_type="decimal(10,2)").alias("avg_score")))

@@ -17,7 +17,7 @@ from tradewind.model import TABLES
 from tradewind.operators import integrity
 from tradewind.operators.ranking import with_input_position
 from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
-from tradewind.plans import customers, estimates, geography, models, network, operations, quality, reports, sales
+from tradewind.plans import backlog, customers, estimates, geography, models, network, operations, quality, reports, sales
 from tradewind.session import work_path
 from tradewind.sources import catalog, csvio, loader
 from tradewind.sources.catalog import open_dataset, table_path
@@ -450,3 +450,18 @@ def category_review_text_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_state_dispatch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of items dispatched late per seller state and month."""
     return operations.seller_state_dispatch_lateness(_db(spark, data_dir))
+
+
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders waiting at each delivery stage at the end of every day."""
+    return backlog.open_orders_by_day(_db(spark, data_dir))
+
+
+def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates too far from the middle of their stated state."""
+    return geography.misplaced_coordinates(_db(spark, data_dir))
+
+
+def review_words_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the review messages with the scores of their reviews."""
+    return operations.review_words_by_score(_db(spark, data_dir))

@@ -68,7 +68,7 @@ class TableStore:
         text = self._read_text(f"{self._table_dir(name)}/{_MANIFEST}{version:012d}")
         return [s for s in text.split("\n") if s]
 
-    def _publish(self, name: str, segments: list[str], after: int) -> None:
+    def publish(self, name: str, segments: list[str], after: int) -> None:
         """Publish the version after the one that the change started from."""
         nxt = after + 1
         tmp = self._Path(f"{self._table_dir(name)}/_tmp-{uuid.uuid4().hex}")
@@ -82,6 +82,12 @@ class TableStore:
             self._fs.delete(tmp, False)
             raise RuntimeError(f"concurrent change to table {name}; nothing published")
 
+    def subfolders(self, path: str, prefix: str) -> list[str]:
+        """The folders right below ``path`` whose names begin so."""
+        found = self._fs.listStatus(self._Path(path))
+        names = [st.getPath().getName() for st in found if st.isDirectory()]
+        return [f"{path}/{n}" for n in sorted(names) if n.startswith(prefix)]
+
     # Tables.
 
     def new_segment_path(self, name: str) -> str:
@@ -91,7 +97,7 @@ class TableStore:
         """Publish a fully written segment as the table or as an addition to it."""
         version = self.version(name)
         current = self.segments(name, version) if append else []
-        self._publish(name, current + [segment], version)
+        self.publish(name, current + [segment], version)
 
     def write(self, name: str, df: DataFrame, append: bool = False) -> None:
         seg = self.new_segment_path(name)
@@ -99,7 +105,7 @@ class TableStore:
         self.commit_segment(name, seg, append)
 
     def truncate(self, name: str) -> None:
-        self._publish(name, [], self.version(name))
+        self.publish(name, [], self.version(name))
 
     def read(self, spec: TableSpec | str, schema=None) -> DataFrame:
         spec = TABLES[spec] if isinstance(spec, str) and spec in TABLES else spec
