@@ -7,6 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tradewind.model import TABLES
+from tradewind.plans import refresh
+from tradewind.plans.refresh import MEASURES, refresh_store_and_report
 from tradewind.sources import csvio, loader
 from tradewind.sources.store import TableStore
 from tests.fixtures import dataset
@@ -136,3 +138,66 @@ def test_single_file_export_and_store_folder(spark, tmp_path):
     got = [tuple(r) for r in loader.load_dataset(spark, csv_dir, folder).collect()]
     assert got[0] == ("customers", "loaded", 4)
     assert TableStore(spark, folder).read("customers").count() == 4
+
+
+def test_reasons_of_a_failed_load(spark, tmp_path):
+    db = dataset(spark)
+    csv_dir = _csv_dir(spark, tmp_path, db, skip=("order_items",))
+    write(f"{csv_dir}/order_items.csv",
+          "h\n"
+          "o1,1,p1,s1,,1.00,\n"
+          "o1,01,p1,s1,,2.00,\n"
+          "o1,2,p7,s1,,x,\n"
+          "o2,2,p7,,,y,\n"
+          ",3,p1,s1,,,\n"
+          "o9,,p8,s1,,,\n"
+          "o1,5,p1\n")
+    store = TableStore(spark, str(tmp_path / "store"))
+    found = {(r.rule, r.column): (r.table, r.n_rows, r.example) for r in loader.explain_failed_load(spark, csv_dir, store).collect()}
+    item = lambda n, example: ("order_items", n, example)
+    assert found == {
+        ("type", "price"): item(2, "x"), ("type", None): item(1, "o1,5,p1"),
+        ("required", "order_id"): item(1, None), ("required", "order_item_id"): item(1, None), ("required", "seller_id"): item(1, None),
+        ("primary_key", "order_id|order_item_id"): item(2, "o1|1"),
+        ("foreign_key", "order_id"): item(1, "o9"), ("foreign_key", "product_id"): item(3, "p7")}
+    assert store.count("order_headers") == 6 and store.count("order_items") == 0
+    # Against stored rows each key of a second load is a repeated one.
+    again = loader.explain_failed_load(spark, csv_dir, store).collect()
+    assert [tuple(r) for r in again] == [("customers", "primary_key", "customer_id", 4, "c1")]
+
+
+def test_no_reasons_without_a_failure(spark, tmp_path):
+    csv_dir = _csv_dir(spark, tmp_path, dataset(spark))
+    assert loader.explain_failed_load(spark, csv_dir, str(tmp_path / "store")).count() == 0
+
+
+def _delivery(spark, tmp_path):
+    """Files with a resent item, one of an unknown product and one whose price isn't a number."""
+    csv_dir = _csv_dir(spark, tmp_path, dataset(spark), skip=("order_items", "geolocation"))
+    write(f"{csv_dir}/order_items.csv",
+          "h\n" + "o1,1,p1,s1,,49.99,\n" * 2 + "o1,2,p1,s1,,50.00,\no2,1,p3,s2,,100.02,\no3,1,p4,s2,,200.00,\no4,1,p9,s1,,500.00,\no5,1,p2,s3,,ten,\n")
+    return csv_dir
+
+
+def test_refresh_ends_in_reports(spark, tmp_path):
+    csv_dir, store, out = _delivery(spark, tmp_path), TableStore(spark, str(tmp_path / "store")), str(tmp_path / "exports")
+    loader.load_dataset(spark, _csv_dir(spark, tmp_path / "earlier", dataset(spark)), store)
+    first = [tuple(r) for r in refresh_store_and_report(spark, csv_dir, store, out).collect()]
+    assert ("top_categories_revenue", 1, "(unknown)", Decimal("300.02")) in first
+    assert ("monthly_order_trend", 1, "2017-10-01 00:00:00", Decimal("1.00")) in first
+    assert {r[0] for r in first} == set(MEASURES) - {"review_score_by_category"}
+    rejected = {(r.table, r.reason) for r in store.read("quarantine").collect()}
+    assert rejected == {("order_items", "type"), ("order_items", "duplicate_key"), ("order_items", "missing_parent")}
+    assert store.count("order_items") == 4 and store.count("product_category_name_translation") == 4
+    for name in MEASURES:
+        assert csvio.read_export(spark, f"{out}/{name}", ["a", "b"]).count() == sum(r[0] == name for r in first)
+    assert [tuple(r) for r in refresh_store_and_report(spark, csv_dir, store, out).collect()] == first
+    assert store.read("quarantine").count() == 3
+
+
+def test_no_reports_if_a_constraint_is_violated(spark, tmp_path, monkeypatch):
+    violated = spark.createDataFrame([("products_pkey", 2)], "constraint string, n_violations bigint")
+    monkeypatch.setattr(refresh, "validate_constraints", lambda db: violated)
+    with pytest.raises(ValueError, match="products_pkey"):
+        refresh_store_and_report(spark, _delivery(spark, tmp_path), TableStore(spark, str(tmp_path / "store")), str(tmp_path / "exports"))
+    assert not (tmp_path / "exports").exists()

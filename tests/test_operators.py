@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tradewind.operators.graph import connected_components
+from tradewind.operators.graph import _large_star, connected_components
 from tradewind.operators.ranking import with_input_position, with_position, with_previous
 from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
 
@@ -163,3 +163,20 @@ def test_with_input_position_follows_part_file_order(spark, tmp_path):
     for name in files:
         ids_in_file_order += [r.id for r in spark.read.parquet(str(tmp_path / "parts.parquet" / name)).collect()]
     assert [order[i] for i in range(1, len(got) + 1)] == ids_in_file_order
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    edges = spark.range(200_000).selectExpr("format_string('n%06d', id + 1) as a", "'n000000' as b").checkpoint()
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        star = _large_star(edges)
+        assert star.count() == 200_000
+        star.collect()
+        assert "skew=true" in star._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

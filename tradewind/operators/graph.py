@@ -3,8 +3,8 @@
 Alternating "large-star" and "small-star" rounds (Kiveris et al., 2014)
 turn every component into a star around its smallest node in O(log^2 n)
 rounds.  Each round is a grouped minimum and a join, both partitioned by
-node; a node with a very large neighbourhood is handled by partial
-aggregation and adaptive skew splitting.  Edges are checkpointed after
+node.  The minima are written before the join: only then does adaptive execution
+split a node with a very large neighbourhood over several tasks.  Edges are checkpointed after
 every round so lineage stays short and a lost executor recomputes one
 round only.
 """
@@ -24,14 +24,14 @@ def _clean(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
     return _clean(both.join(low, "u").filter(F.col("v") > F.col("u"))
                   .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    low = oriented.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = oriented.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
     leaves = oriented.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _clean(leaves.unionByName(centres))

@@ -156,6 +156,12 @@ def type_problems(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return fields.unionByName(shape)
 
 
+def misfit(spec: TableSpec) -> Column:
+    """True for lines with the wrong number of fields or a field that does not fit its type."""
+    fits = [F.col(c).isNull() | _fits(F.col(c), t, 2 if c in spec.state_columns else None) for c, t in spec.columns]
+    return F.col(BAD_RECORD).isNotNull() | ~reduce(lambda a, b: a & b, fits)
+
+
 def typed(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Cast the string columns to the declared types (fitting values only)."""
     return raw.select(*[F.col(c).try_cast(t).alias(c) if not isinstance(t, T.StringType) else F.col(c)

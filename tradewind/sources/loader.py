@@ -14,14 +14,17 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.exprs import key_text
 from tradewind.model import LOAD_ORDER, TABLES, TableSpec, foreign_keys_of
 from tradewind.operators.integrity import duplicate_keys, missing_parents, null_violations
 from tradewind.operators.ranking import with_input_position
-from tradewind.sources.csvio import LINE, number_lines, read_csv_tagged, type_problems, typed
+from tradewind.session import work_path
+from tradewind.sources.csvio import BAD_RECORD, LINE, misfit, number_lines, read_csv_tagged, type_problems, typed
 from tradewind.sources.store import TableStore, stored_schema
 
 LOADED, SKIPPED, FAILED, NOT_TRIED = "loaded", "skipped", "failed", "not_tried"
@@ -92,6 +95,10 @@ def _next_id(store: TableStore, spec: TableSpec) -> int:
     return (top or 0) + 1
 
 
+def _csv_path(csv_dir: str, spec: TableSpec, files: dict[str, str] | None) -> str:
+    return f"{csv_dir.rstrip('/')}/{(files or {}).get(spec.name, spec.name + '.csv')}"
+
+
 def load_dataset(spark: SparkSession, csv_dir: str, store: TableStore | str,
                  truncate: bool = False, files: dict[str, str] | None = None) -> DataFrame:
     """Load ``<table>.csv`` files (parents first) and report each table's outcome.
@@ -108,14 +115,13 @@ def load_dataset(spark: SparkSession, csv_dir: str, store: TableStore | str,
     if truncate:
         for spec in LOAD_ORDER:
             store.truncate(spec.name)
-    files = files or {}
     outcomes: list[TableOutcome] = []
     stopped = False
     for spec in LOAD_ORDER:
         if stopped:
             outcomes.append(TableOutcome(spec.name, NOT_TRIED, store.count(spec.name)))
             continue
-        path = f"{csv_dir.rstrip('/')}/{files.get(spec.name, spec.name + '.csv')}"
+        path = _csv_path(csv_dir, spec, files)
         if not _exists(spark, path):
             outcomes.append(TableOutcome(spec.name, SKIPPED, store.count(spec.name)))
             continue
@@ -126,6 +132,57 @@ def load_dataset(spark: SparkSession, csv_dir: str, store: TableStore | str,
                                  "table string, status string, n_rows bigint")
 
 
+def _staged_lines(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """The numbered lines of a CSV file as text, parsed once into the working folder."""
+    staged = work_path(spark, f"lines-{spec.name}")
+    read_csv_tagged(spark, spec, path).write.parquet(staged)
+    return number_lines(spark.read.parquet(staged))
+
+
+def broken_rules(store: TableStore, spec: TableSpec, raw: DataFrame) -> DataFrame:
+    """``rule, column, n_rows, example`` for each rule that the lines ``raw`` of a file
+    break, on their own or together with the stored tables.
+
+    Rules are 'type', 'required', 'primary_key' and 'foreign_key'.  A line with the wrong
+    number of fields counts for 'type' alone, with a NULL column and itself as the example.
+    """
+    lines = raw.filter(F.col(BAD_RECORD).isNull())
+    batch = typed(lines, spec)
+    found = [type_problems(raw, spec).groupBy("column").agg(F.count(F.lit(1)).alias("n_rows"), F.min("value").alias("example"))
+             .select(F.lit("type").alias("rule"), "column", "n_rows", "example")]
+    if spec.required:
+        empty = F.filter(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required)), lambda c: c.isNotNull())
+        found.append(lines.select(F.explode(empty).alias("column")).groupBy("column").agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit("required").alias("rule"), "column", "n_rows", F.lit(None).cast("string").alias("example")))
+    if spec.primary_key:
+        key = list(spec.primary_key)
+        counts = batch.select(*key).dropna().groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        stored = store.read(spec).select(*key, F.lit(True).alias("stored")).distinct()
+        repeated = counts.join(stored, key, "left").filter("n > 1 or stored")
+        found.append(repeated.agg(F.sum("n").alias("n_rows"), F.min(key_text(key)).alias("example"))
+                     .select(F.lit("primary_key").alias("rule"), F.lit("|".join(key)).alias("column"), "n_rows", "example"))
+    for fk in foreign_keys_of(spec.name):
+        if not fk.deferred:
+            found.append(missing_parents(batch, store.read(fk.parent), fk)
+                         .agg(F.sum("n_rows").alias("n_rows"), F.min("missing_value").cast("string").alias("example"))
+                         .select(F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("column"), "n_rows", "example"))
+    return reduce(DataFrame.unionByName, found).filter("n_rows > 0")
+
+
+def explain_failed_load(spark: SparkSession, csv_dir: str, store: TableStore | str,
+                        truncate: bool = False, files: dict[str, str] | None = None) -> DataFrame:
+    """Load as ``load_dataset`` does, and return why a table was refused:
+    ``table, rule, column, n_rows, example``, without rows if none was."""
+    if isinstance(store, str):
+        store = TableStore(spark, store)
+    outcomes = load_dataset(spark, csv_dir, store, truncate, files).collect()
+    failed = next((TABLES[o.table] for o in outcomes if o.status == FAILED), None)
+    if failed is None:
+        return spark.createDataFrame([], "table string, rule string, column string, n_rows bigint, example string")
+    raw = _staged_lines(spark, failed, _csv_path(csv_dir, failed, files))
+    return broken_rules(store, failed, raw).select(F.lit(failed.name).alias("table"), "*")
+
+
 def append_reviews(store: TableStore, reviews: DataFrame) -> None:
     """Append review rows with ids continuing after the stored maximum, in input order."""
     spec = TABLES["order_reviews"]
@@ -137,6 +194,7 @@ def append_reviews(store: TableStore, reviews: DataFrame) -> None:
 # Loading with a quarantine instead of all-or-nothing.
 
 NULL_REQUIRED, DUPLICATE_KEY, MISSING_PARENT, KEPT = "null_required", "duplicate_key", "missing_parent", "kept"
+MISFIT = "type"
 REASON = "__reason"
 
 
@@ -160,6 +218,29 @@ def _split_duplicates(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFra
     return kept, rejected
 
 
+def _quarantine(store: TableStore, spec: TableSpec, rows: DataFrame, reason: Column) -> None:
+    record = F.to_json(F.struct(*(c for c in [*spec.column_names, BAD_RECORD] if c in rows.columns)))
+    store.write("quarantine", rows.select(F.lit(spec.name).alias("table"), reason.alias("reason"), record.alias("record")), append=True)
+
+
+def load_files_with_quarantine(spark: SparkSession, csv_dir: str, store: TableStore, files: dict[str, str] | None = None) -> DataFrame:
+    """``load_with_quarantine`` for ``<table>.csv`` files.  Lines that don't fit the
+    table's types go to the quarantine with the reason ``type``; a table whose file is
+    missing gains no rows."""
+    if not _exists(spark, csv_dir):
+        raise FileNotFoundError(f"CSV directory not found: {csv_dir}")
+    db = {}
+    for spec in LOAD_ORDER:
+        path = _csv_path(csv_dir, spec, files)
+        if not _exists(spark, path):
+            db[spec.name] = spark.createDataFrame([], spec.schema)
+            continue
+        raw = _staged_lines(spark, spec, path)
+        _quarantine(store, spec, raw.filter(misfit(spec)), F.lit(MISFIT))
+        db[spec.name] = typed(raw.filter(~misfit(spec)), spec).drop(LINE)
+    return load_with_quarantine(spark, db, store)
+
+
 def load_with_quarantine(spark: SparkSession, db: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Keep valid rows, quarantine the rest with a reason; counts per table and reason.
 
@@ -186,8 +267,11 @@ def load_with_quarantine(spark: SparkSession, db: dict[str, DataFrame], store: T
         if checks:
             lacking = F.lit(False)
             for i, fk in enumerate(checks):
-                parents = (store.read(fk.parent).select(F.col(fk.parent_column).alias(f"__p{i}"))
-                           .distinct().withColumn(f"__has{i}", F.lit(True)))
+                # Written first, as Spark splits the rows of a popular parent only if neither
+                # side of the join is an aggregate.
+                keys = work_path(spark, f"parents-{fk.parent}")
+                store.read(fk.parent).select(F.col(fk.parent_column).alias(f"__p{i}")).distinct().write.parquet(keys)
+                parents = spark.read.parquet(keys).withColumn(f"__has{i}", F.lit(True))
                 df = df.join(parents, F.col(fk.column) == F.col(f"__p{i}"), "left").drop(f"__p{i}")
                 lacking = lacking | (F.col(fk.column).isNotNull() & F.col(f"__has{i}").isNull())
             df = df.withColumn(REASON, F.when(lacking, F.lit(MISSING_PARENT)))
@@ -204,10 +288,7 @@ def load_with_quarantine(spark: SparkSession, db: dict[str, DataFrame], store: T
         if spec.surrogate_key:
             kept = with_input_position(kept, out=spec.surrogate_key, start=_next_id(store, spec))
         store.write(spec.name, kept.select(*[f.name for f in stored_schema(spec).fields]), append=True)
-        rejected = decided.filter(F.col(REASON).isNotNull()).select(
-            F.lit(spec.name).alias("table"), F.col(REASON).alias("reason"),
-            F.to_json(F.struct(*cols)).alias("record"))
-        store.write("quarantine", rejected, append=True)
+        _quarantine(store, spec, decided.filter(F.col(REASON).isNotNull()), F.col(REASON))
         _remove(spark, staged)
     q = store.read("quarantine", schema="table string, reason string, record string")
     rejected_counts = q.groupBy("table", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
