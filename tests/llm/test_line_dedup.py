@@ -1,5 +1,9 @@
 import random
+import re
 
+import pytest
+
+from tradewind.llm import line_dedup
 from tradewind.llm.line_dedup import BYTE_EDITS, MIN_BYTES, WORD_EDITS, allowed, within, without_repeated_lines
 
 
@@ -32,26 +36,30 @@ def test_banded_distance_equals_the_full_table():
 
 def alike(a, b):
     x, y = a.split(b" "), b.split(b" ")
-    return (within(a, b, allowed(min(len(a), len(b)), BYTE_EDITS))
-            or within(x, y, allowed(min(len(x), len(y)), WORD_EDITS)))
-
-
-def brute_force(rows):
-    lines = sorted((d, p, x.encode()) for d, t in rows for p, x in enumerate((t or "").split("\n")) if len(x.encode()) >= MIN_BYTES)
-    group = list(range(len(lines)))
-
-    def top(i):
-        while group[i] != i:
-            i = group[i]
-        return i
-
-    for i, (_, _, a) in enumerate(lines):
-        for j, (_, _, b) in enumerate(lines[:i]):
-            if alike(a, b):
-                x, y = sorted((top(i), top(j)))
-                group[y] = x
-    gone = {lines[i][:2] for i in range(len(lines)) if top(i) != i}
-    return {d: "\n".join(x for p, x in enumerate(t.split("\n")) if (d, p) not in gone) for d, t in rows}
+    return re.findall(rb"\d", a) == re.findall(rb"\d", b) and (
+        distance(a, b) <= allowed(min(len(a), len(b)), BYTE_EDITS) or distance(x, y) <= allowed(min(len(x), len(y)), WORD_EDITS))
+
+
+def check_all_pairs(rows, found):
+    """Each line that went is alike to one that stayed, and no two that stayed are alike.
+    Of equal lines the first stays.  Returns the number of lines that went."""
+    stayed, went, first = [], [], {}
+    for doc_id, text in sorted(rows):
+        left = found[doc_id].split("\n")
+        for line in text.split("\n"):
+            if left and left[0] == line:
+                left.pop(0)
+                if len(line.encode()) >= MIN_BYTES:
+                    stayed.append(line.encode())
+                    assert line not in first
+            else:
+                went.append(line.encode())
+            first.setdefault(line, doc_id)
+        # A text without lines is still split into an empty one.
+        assert left in ([], [""])
+    assert not any(alike(a, b) for i, a in enumerate(stayed) for b in stayed[:i] if abs(len(a) - len(b)) < 40)
+    assert all(len(a) >= MIN_BYTES and any(a == b or alike(a, b) for b in stayed) for a in went)
+    return len(went)
 
 
 def test_same_lines_as_comparing_all_pairs(docs):
@@ -59,12 +67,12 @@ def test_same_lines_as_comparing_all_pairs(docs):
     pool = ["".join(rnd.choice("abcdefgh ") for _ in range(rnd.choice([5, 19, 20, 59, 60, 61, 62, 90, 300]))) for _ in range(40)]
     rows = [(d, "\n".join(edited(rnd, x, rnd.choice([0, 0, 1, 2, 3, 5])) for x in rnd.choices(pool, k=rnd.randint(1, 6)))) for d in range(60)]
     found = {r.doc_id: r.text for r in without_repeated_lines(docs(rows)).collect()}
-    assert found == brute_force(rows)
+    assert check_all_pairs(rows, found) > 30
 
 
 def test_same_lines_with_changed_words(docs):
     rnd = random.Random(3)
-    words = [f"word{k}" for k in range(30)]
+    words = [f"word{chr(97 + k)}" for k in range(26)] + ["7", "42"]
     pool = [[rnd.choice(words) for _ in range(rnd.choice([18, 19, 20, 21, 40, 59, 60, 61, 62, 179, 180, 182]))] for _ in range(25)]
     rows = []
     for d in range(90):
@@ -74,7 +82,7 @@ def test_same_lines_with_changed_words(docs):
             line[k:k + 1] = rnd.choice([[], ["something"], [line[k], "else", ]])
         rows.append((d, " ".join(line)))
     found = {r.doc_id: r.text for r in without_repeated_lines(docs(rows)).collect()}
-    assert found == brute_force(rows)
+    assert check_all_pairs(rows, found) > 10
 
 
 def test_short_and_long_lines_with_a_small_change_go(docs):
@@ -83,6 +91,19 @@ def test_short_and_long_lines_with_a_small_change_go(docs):
     assert {r.doc_id: r.removed_lines for r in without_repeated_lines(docs(rows)).collect()} == {1: 0, 2: 2}
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_many_lines_with_a_common_part(docs, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+    rnd = random.Random(4)
+    numbered = [(i, f"Invoice total for customer number {i:05} was paid") for i in range(300)]
+    found = {r.doc_id: r.removed_lines for r in without_repeated_lines(docs(numbered)).collect()}
+    assert set(found.values()) == {0}
+    line = "The committee thanks every member who came to the yearly meeting, "
+    rows = [(i, line + edited(rnd, "and asks for their letters by the end of May", i % 4)) for i in range(150)]
+    found = {r.doc_id: r.text for r in without_repeated_lines(docs(rows)).collect()}
+    assert 30 < check_all_pairs(rows, found) < 149
+
+
 def test_odd_rows(docs):
     line = "A line that is long enough to count, é, twice over and then some more."
     rows = [(1, None), (2, ""), (3, f"{line}\n\n{line}"), (4, f"\n{line}\nno"), (5, f"{line}!"), (None, f"{line}\nrest"), (None, f"{line}\nrest"), (6, "x" * 200000), (6, "x" * 200000)]
