@@ -8,6 +8,7 @@ word.
 
 from __future__ import annotations
 
+import ctypes
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -130,6 +131,14 @@ def shingles(words: Words, width: int) -> Iterator[np.ndarray]:
             yield run_hashes(words.hashes[a:b], b - a)[:1] if b > a else runs[:0]
 
 
+def _give_back() -> None:
+    """Return freed memory to the system.  Python workers wait for their next task beside
+    others that run, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut so that each holds about ``size`` bytes of text, or one document."""
     for batch in batches:
@@ -140,3 +149,5 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SL
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
+        del batch, sizes, block
+        _give_back()
