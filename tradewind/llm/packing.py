@@ -162,7 +162,8 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, next_id = encoder(tokenizer), TaskContext.get().partitionId() << 33
-        held: dict[int, tuple[object, bytes]] = {}
+        #: Of each document whose last piece waits: id, tokens before that piece, its ids, all tokens.
+        held: dict[int, tuple[object, int, bytes, int]] = {}
         waiting: list[Piece] = []
         tokens = row = 0
 
@@ -172,8 +173,9 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
             for sequence in sequences:
                 offset = 0
                 for r, start, n in sequence:
-                    doc_id, ids = held[r]
-                    for column, value in zip(out, (doc_id, start, n, ids[4 * start:4 * (start + n)], len(ids) // 4, next_id, offset)):
+                    doc_id, before, ids, total = held[r]
+                    at = 4 * (start - before)
+                    for column, value in zip(out, (doc_id, start, n, ids[at:at + 4 * n], total, next_id, offset)):
                         column.append(value)
                     offset += n
                 next_id += 1
@@ -186,10 +188,12 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
             doc_type = batch.schema.field("doc_id").type
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), codes.encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids += END_OF_DOCUMENT.to_bytes(4, "little")
-                held[row] = doc_id, ids
-                whole = len(ids) // 4 // size * size
+                total = len(ids) // 4
+                whole = total // size * size
+                held[row] = doc_id, 0, ids, total
                 yield from emit([[(row, start, size)] for start in range(0, whole, size)])
-                if rest := len(ids) // 4 - whole:
+                if rest := total - whole:
+                    held[row] = doc_id, whole, ids[4 * whole:], total
                     waiting.append((row, whole, rest))
                     tokens += rest
                 else:
