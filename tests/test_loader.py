@@ -201,3 +201,19 @@ def test_no_reports_if_a_constraint_is_violated(spark, tmp_path, monkeypatch):
     with pytest.raises(ValueError, match="products_pkey"):
         refresh_store_and_report(spark, _delivery(spark, tmp_path), TableStore(spark, str(tmp_path / "store")), str(tmp_path / "exports"))
     assert not (tmp_path / "exports").exists()
+
+
+def test_preview_pairs_equal_rows_off(spark, tmp_path):
+    db = dataset(spark)
+    store = TableStore(spark, str(tmp_path / "store"))
+    loader.load_dataset(spark, _csv_dir(spark, tmp_path / "earlier", db), store)
+    versions = {name: store.version(name) for name in TABLES}
+    customers = db["customers"].filter("customer_id <> 'c1'").replace("rio", "Rio", "customer_city")
+    reviews = db["order_reviews"].unionByName(db["order_reviews"].filter("review_id = 'r3'"))
+    delivery = _csv_dir(spark, tmp_path / "later", {**db, "customers": customers, "order_reviews": reviews})
+    found = {r.table: tuple(r)[1:] for r in refresh.preview_refresh(spark, delivery, store).collect()}
+    assert found["customers"] == (4, 3, 2, 2, 1, 1)
+    assert found["order_reviews"] == (5, 6, 5, 0, 1, None)
+    assert found["geolocation"] == (0, 0, 0, 0, 0, None)
+    assert found["order_items"] == (6, 6, 6, 0, 0, 0)
+    assert versions == {name: store.version(name) for name in TABLES}

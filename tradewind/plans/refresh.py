@@ -1,4 +1,4 @@
-"""From a CSV delivery to finished reports in one run."""
+"""What a CSV delivery would change, and from there to finished reports in one run."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tradewind.model import LOAD_ORDER
 from tradewind.operators.integrity import validate_constraints
 from tradewind.operators.ranking import with_input_position
 from tradewind.plans.reports import run_reports
-from tradewind.sources.csvio import TIMESTAMP_FORMAT, export_csv
+from tradewind.sources.csvio import TIMESTAMP_FORMAT, export_csv, read_csv_rows
 from tradewind.sources.loader import load_files_with_quarantine
 from tradewind.sources.maintenance import backfill_category_translation
 from tradewind.sources.store import TableStore
@@ -53,3 +53,32 @@ def refresh_store_and_report(spark: SparkSession, csv_dir: str, store: TableStor
         # At most one row for each state, month, status or payment type, or a top list.
         export_csv(report, f"{export_dir}/{name}", single_file=True)
     return reduce(DataFrame.unionByName, (_summary(name, report) for name, report in results.items()))
+
+
+def table_changes(stored: DataFrame, delivered: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """How a delivery differs from the stored rows, in one row.
+
+    Rows equal in every column pair off one to one.  ``n_changed`` counts keys with an
+    unpaired row on both sides; it is NULL for a table without a key.
+    """
+    side = lambda rows, n: rows.select(*delivered.columns, F.lit(n).alias("__stored"), F.lit(1 - n).alias("__delivered"))
+    equal = (side(stored, 1).unionByName(side(delivered, 0)).groupBy(*delivered.columns)
+             .agg(F.sum("__stored").alias("__stored"), F.sum("__delivered").alias("__delivered")))
+    same = F.least("__stored", "__delivered")
+    counts = {"n_stored": F.col("__stored"), "n_delivered": F.col("__delivered"), "n_same": same,
+              "n_gone": F.col("__stored") - same, "n_new": F.col("__delivered") - same}
+    # Keys are unique but for faulty rows, so this is one row for each stored or delivered one at most.
+    by_key = equal.groupBy(*key).agg(*(F.sum(c).alias(n) for n, c in counts.items())) if key else equal.select(*(c.alias(n) for n, c in counts.items()))
+    changed = F.count_if((F.col("n_gone") > 0) & (F.col("n_new") > 0)) if key else F.lit(None).cast("long")
+    return by_key.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts), changed.alias("n_changed"))
+
+
+def preview_refresh(spark: SparkSession, csv_dir: str, store: TableStore) -> DataFrame:
+    """What a full refresh from ``csv_dir`` would remove, add and change in each stored table.
+
+    Nothing is written to the store.  A file with a value that doesn't fit its column
+    fails the preview.
+    """
+    return reduce(DataFrame.unionByName, (
+        table_changes(store.read(spec), read_csv_rows(spark, spec, f"{csv_dir}/{spec.name}.csv"), spec.primary_key)
+        .select(F.lit(spec.name).alias("table"), "*") for spec in LOAD_ORDER))

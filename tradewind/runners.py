@@ -8,7 +8,8 @@ they wrap take already-opened tables and can be composed freely.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,309 +18,115 @@ from tradewind.model import TABLES
 from tradewind.operators import integrity
 from tradewind.operators.ranking import with_input_position
 from tradewind.operators.sampling import bernoulli_rows, read_with_row_identity
-from tradewind.plans import backlog, customers, estimates, geography, models, network, operations, quality, reports, sales
+from tradewind.plans import (backlog, cash_flow, customers, estimates, geography, growth, models, network, operations, promises, quality,
+                             recommendations, reports, sales)
 from tradewind.session import work_path
 from tradewind.sources import catalog, csvio, loader
 from tradewind.sources.catalog import open_dataset, table_path
 from tradewind.sources.store import TableStore
 
 
-def _db(spark: SparkSession, data_dir: str):
-    return open_dataset(spark, data_dir)
+def _over_tables(plan: Callable[[Mapping[str, DataFrame]], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that opens the tables of a folder and runs ``plan`` on them."""
+    @wraps(plan)
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return plan(open_dataset(spark, data_dir))
+    return job
 
 
 # Standard reports.
+top_categories_revenue = _over_tables(reports.top_categories_revenue)
+top_sellers_revenue = _over_tables(reports.top_sellers_revenue)
+avg_order_value_by_state = _over_tables(reports.avg_order_value_by_state)
+payment_types_share = _over_tables(reports.payment_types_share)
+delivery_speed_by_state = _over_tables(reports.delivery_speed_by_state)
+review_score_by_category = _over_tables(reports.review_score_by_category)
+monthly_order_trend = _over_tables(reports.monthly_order_trend)
+price_buckets = _over_tables(reports.price_buckets)
+top_products_by_items = _over_tables(reports.top_products_by_items)
+order_status_funnel = _over_tables(reports.order_status_funnel)
+recent_orders = _over_tables(reports.recent_orders)
+payment_type_stats = _over_tables(reports.payment_type_stats)
+top_orders_by_value = _over_tables(reports.top_orders_by_value)
+
+# Sales, categories, sellers and payments.
+monthly_revenue = _over_tables(sales.monthly_revenue)
+category_monthly_revenue = _over_tables(sales.category_monthly_revenue)
+seller_monthly_revenue = _over_tables(sales.seller_monthly_revenue)
+top_products_per_category = _over_tables(sales.top_products_per_category)
+seller_revenue_pareto = _over_tables(sales.seller_revenue_pareto)
+revenue_rollup_state_category = _over_tables(sales.revenue_rollup_state_category)
+freight_share_by_category = _over_tables(sales.freight_share_by_category)
+seller_customer_state_flow = _over_tables(sales.seller_customer_state_flow)
+customer_state_summary = _over_tables(sales.customer_state_summary)
+product_co_purchase_pairs = _over_tables(sales.product_co_purchase_pairs)
+order_payment_reconciliation = _over_tables(sales.order_payment_reconciliation)
+installments_by_payment_type = _over_tables(sales.installments_by_payment_type)
+freight_by_weight_band = _over_tables(sales.freight_by_weight_band)
+product_size_by_category = _over_tables(sales.product_size_by_category)
+category_coverage = _over_tables(sales.category_coverage)
+payment_installment_value_bands = _over_tables(sales.payment_installment_value_bands)
+category_review_text_rate = _over_tables(sales.category_review_text_rate)
+installment_cash_flow = _over_tables(cash_flow.installment_cash_flow)
+revenue_growth_drivers = _over_tables(growth.revenue_growth_drivers)
+
+# Order flow, delivery and reviews.
+status_by_month = _over_tables(operations.status_by_month)
+late_delivery_rate_by_state = _over_tables(operations.late_delivery_rate_by_state)
+delivery_milestone_durations = _over_tables(operations.delivery_milestone_durations)
+orders_by_weekday_hour = _over_tables(operations.orders_by_weekday_hour)
+seller_dispatch_performance = _over_tables(operations.seller_dispatch_performance)
+orders_without_items = _over_tables(operations.orders_without_items)
+customers_without_orders = _over_tables(operations.customers_without_orders)
+sellers_without_sales = _over_tables(operations.sellers_without_sales)
+review_score_by_delivery_delay = _over_tables(operations.review_score_by_delivery_delay)
+review_answer_time_by_score = _over_tables(operations.review_answer_time_by_score)
+review_comment_stats_by_score = _over_tables(operations.review_comment_stats_by_score)
+seller_rating_trend = _over_tables(operations.seller_rating_trend)
+seller_state_dispatch_lateness = _over_tables(operations.seller_state_dispatch_lateness)
+review_words_by_score = _over_tables(operations.review_words_by_score)
+open_orders_by_day = _over_tables(backlog.open_orders_by_day)
+delivery_promise_by_route = _over_tables(promises.delivery_promise_by_route)
+
+# Buyers.
+repeat_buyers = _over_tables(customers.repeat_buyers)
+purchase_gaps = _over_tables(customers.purchase_gaps)
+customer_cohort_retention = _over_tables(customers.customer_cohort_retention)
+customer_rfm_scores = _over_tables(customers.customer_rfm_scores)
+recommend_products = _over_tables(recommendations.recommend_products)
 
-def top_categories_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item revenue per English category name, highest first, top 20."""
-    return reports.top_categories_revenue(_db(spark, data_dir))
-
-
-def top_sellers_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item revenue per seller with the seller's place, highest first, top 20."""
-    return reports.top_sellers_revenue(_db(spark, data_dir))
-
-
-def avg_order_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean item total per order for each customer state, highest first."""
-    return reports.avg_order_value_by_state(_db(spark, data_dir))
-
-
-def payment_types_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment rows per type and their percentage of all payment rows."""
-    return reports.payment_types_share(_db(spark, data_dir))
-
-
-def delivery_speed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean days from purchase to delivery per customer state, fastest first."""
-    return reports.delivery_speed_by_state(_db(spark, data_dir))
-
-
-def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean review score per category with at least 50 review-item pairs, best first, top 20."""
-    return reports.review_score_by_category(_db(spark, data_dir))
-
-
-def monthly_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per purchase month, oldest first; NULL purchase times last."""
-    return reports.monthly_order_trend(_db(spark, data_dir))
-
-
-def price_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item rows per price band, largest count first."""
-    return reports.price_buckets(_db(spark, data_dir))
-
-
-def top_products_by_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item rows per product, highest first, top 20."""
-    return reports.top_products_by_items(_db(spark, data_dir))
-
-
-def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per status exactly as stored, largest first."""
-    return reports.order_status_funnel(_db(spark, data_dir))
+# Places and distances.
+geolocation_dedup = _over_tables(geography.geolocation_dedup)
+zip_prefix_centroids = _over_tables(geography.zip_prefix_centroids)
+seller_customer_distance = _over_tables(geography.seller_customer_distance)
+city_name_normalisation = _over_tables(geography.city_name_normalisation)
+delivery_time_by_distance_band = _over_tables(geography.delivery_time_by_distance_band)
+misplaced_coordinates = _over_tables(geography.misplaced_coordinates)
+
+# Data quality and integrity.
+repeated_rows_report = _over_tables(quality.repeated_rows_report)
+shared_review_ids = _over_tables(quality.shared_review_ids)
+check_not_null = _over_tables(integrity.check_not_null)
+check_primary_keys = _over_tables(integrity.check_primary_keys)
+check_foreign_keys = _over_tables(integrity.check_foreign_keys)
+validate_constraints = _over_tables(integrity.validate_constraints)
+table_row_counts = _over_tables(catalog.table_row_counts)
+
+# Estimates, networks and models.
+approx_distinct_buyers_by_month = _over_tables(estimates.approx_distinct_buyers_by_month)
+approx_price_quantiles_by_category = _over_tables(estimates.approx_price_quantiles_by_category)
+approx_heavy_hitter_sellers = _over_tables(estimates.approx_heavy_hitter_sellers)
+sampled_revenue_by_state = _over_tables(estimates.sampled_revenue_by_state)
+buyer_seller_components = _over_tables(network.buyer_seller_components)
+customer_segments_kmeans = _over_tables(models.customer_segments_kmeans)
+predict_review_score = _over_tables(models.predict_review_score)
+predict_late_delivery = _over_tables(models.predict_late_delivery)
+forecast_monthly_orders = _over_tables(models.forecast_monthly_orders)
 
 
 def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten orders with every column."""
-    return reports.preview_table(_db(spark, data_dir), "order_headers", 10)
-
-
-def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest purchases among delivered or shipped orders, newest first, top 10."""
-    return reports.recent_orders(_db(spark, data_dir))
-
-
-def payment_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, minimum and maximum payment value per payment type."""
-    return reports.payment_type_stats(_db(spark, data_dir))
-
-
-def top_orders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten orders with the highest item total, with the customer's state."""
-    return reports.top_orders_by_value(_db(spark, data_dir))
-
-
-# Sales, category and seller views.
-
-
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item revenue, freight, items and orders per purchase month."""
-    return sales.monthly_revenue(_db(spark, data_dir))
-
-
-def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item rows and revenue per English category and purchase month."""
-    return sales.category_monthly_revenue(_db(spark, data_dir))
-
-
-def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item revenue, items and distinct orders per seller and purchase month."""
-    return sales.seller_monthly_revenue(_db(spark, data_dir))
-
-
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most sold products of each English category."""
-    return sales.top_products_per_category(_db(spark, data_dir))
-
-
-def seller_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers by item revenue with their cumulative share of all revenue."""
-    return sales.seller_revenue_pareto(_db(spark, data_dir))
-
-
-def revenue_rollup_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by customer state and category with state subtotals and a total."""
-    return sales.revenue_rollup_state_category(_db(spark, data_dir))
-
-
-def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items, revenue, freight and freight share of the total per category."""
-    return sales.freight_share_by_category(_db(spark, data_dir))
-
-
-def seller_customer_state_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items and revenue for each pair of seller state and customer state."""
-    return sales.seller_customer_state_flow(_db(spark, data_dir))
-
-
-def customer_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, orders, item revenue and mean review score per customer state."""
-    return sales.customer_state_summary(_db(spark, data_dir))
-
-
-def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most frequent pairs of different products bought in one order."""
-    return sales.product_co_purchase_pairs(_db(spark, data_dir))
-
-
-def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose payments differ from their items' price plus freight."""
-    return sales.order_payment_reconciliation(_db(spark, data_dir))
-
-
-def installments_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment rows, mean and total value per payment type and installments."""
-    return sales.installments_by_payment_type(_db(spark, data_dir))
-
-
-def freight_by_weight_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean freight and price per item by product weight band."""
-    return sales.freight_by_weight_band(_db(spark, data_dir))
-
-
-def product_size_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean weight, volume and photo count of products per English category."""
-    return sales.product_size_by_category(_db(spark, data_dir))
-
-
-def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products and item rows under each category label outcome."""
-    return sales.category_coverage(_db(spark, data_dir))
-
-
-# Order flow, delivery and review views.
-
-
-def status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per purchase month and exact status."""
-    return operations.status_by_month(_db(spark, data_dir))
-
-
-def late_delivery_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of delivered orders that arrived after the estimate, per state."""
-    return operations.late_delivery_rate_by_state(_db(spark, data_dir))
-
-
-def delivery_milestone_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean hours between purchase, approval, carrier and delivery per status."""
-    return operations.delivery_milestone_durations(_db(spark, data_dir))
-
-
-def orders_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders by weekday (1 = Monday .. 7 = Sunday) and hour of purchase."""
-    return operations.orders_by_weekday_hour(_db(spark, data_dir))
-
-
-def seller_dispatch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller: items, items handed to the carrier, missed shipping limits and mean hours from approval to carrier."""
-    return operations.seller_dispatch_performance(_db(spark, data_dir))
-
-
-def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that no item row refers to, with their status."""
-    return operations.orders_without_items(_db(spark, data_dir))
-
-
-def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer records that no order refers to."""
-    return operations.customers_without_orders(_db(spark, data_dir))
-
-
-def sellers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers that appear in no item row."""
-    return operations.sellers_without_sales(_db(spark, data_dir))
-
-
-def review_score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review rows and mean score by whole days delivered after the estimate."""
-    return operations.review_score_by_delivery_delay(_db(spark, data_dir))
-
-
-def review_answer_time_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews, answered reviews and mean hours to answer, per score."""
-    return operations.review_answer_time_by_score(_db(spark, data_dir))
-
-
-def review_comment_stats_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews with a title or message and message length, per score."""
-    return operations.review_comment_stats_by_score(_db(spark, data_dir))
-
-
-# Buyer behaviour.
-
-
-def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persons with at least two orders, with first and last purchase."""
-    return customers.repeat_buyers(_db(spark, data_dir))
-
-
-def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days between each person's consecutive purchases."""
-    return customers.purchase_gaps(_db(spark, data_dir))
-
-
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persons of each first-purchase month active in each later month."""
-    return customers.customer_cohort_retention(_db(spark, data_dir))
-
-
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and money per buying person, scored in quintiles."""
-    return customers.customer_rfm_scores(_db(spark, data_dir))
-
-
-# Places and distances.
-
-
-def geolocation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct geolocation row once (NULLs compare equal)."""
-    return geography.geolocation_dedup(_db(spark, data_dir))
-
-
-def zip_prefix_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One point per zip prefix: the mean of its distinct coordinates, with its most frequent state."""
-    return geography.zip_prefix_centroids(_db(spark, data_dir))
-
-
-def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and maximum seller-to-customer distance per item, by state pair."""
-    return geography.seller_customer_distance(_db(spark, data_dir))
-
-
-def city_name_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical city name per place, for every spelling seen."""
-    return geography.city_name_normalisation(_db(spark, data_dir))
-
-
-# Data quality.
-
-
-def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct rows and extra copies per table (NULLs compare equal)."""
-    return quality.repeated_rows_report(_db(spark, data_dir))
-
-
-def shared_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review ids whose rows are not all identical."""
-    return quality.shared_review_ids(_db(spark, data_dir))
-
-
-# Integrity checks, catalog and exports.
-
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with NULL in a required column of a keyed table."""
-    return integrity.check_not_null(_db(spark, data_dir))
-
-
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``table, key_value, n`` for every repeated primary key."""
-    return integrity.check_primary_keys(_db(spark, data_dir))
-
-
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``constraint, missing_value, n_rows`` for each foreign key violation."""
-    return integrity.check_foreign_keys(_db(spark, data_dir))
-
-
-def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation count for every declared constraint, 0 when satisfied."""
-    return integrity.validate_constraints(_db(spark, data_dir))
-
-
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in each table, repeated rows and rows with NULLs included."""
-    return catalog.table_row_counts(_db(spark, data_dir))
+    return reports.preview_table(open_dataset(spark, data_dir), "order_headers", 10)
 
 
 def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +143,7 @@ RESTRICTED_DELETES = (
 
 
 def delete_restrict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    db = _db(spark, data_dir)
+    db = open_dataset(spark, data_dir)
     parts = []
     for table, column, value in RESTRICTED_DELETES:
         key = TABLES[table].primary_key[0]
@@ -348,7 +155,7 @@ def delete_restrict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_default_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the default report batch as CSV exports; rows written per report."""
     out = work_path(spark, "exports")
-    results = reports.run_reports(_db(spark, data_dir))
+    results = reports.run_reports(open_dataset(spark, data_dir))
     counts = []
     for name, df in results.items():
         # Each default report has one row per category, payment type or state.
@@ -360,7 +167,7 @@ def export_default_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reviews table twice to one place and read the export back."""
-    reviews = with_input_position(_db(spark, data_dir)["order_reviews"]).orderBy("position").drop("position")
+    reviews = with_input_position(open_dataset(spark, data_dir)["order_reviews"]).orderBy("position").drop("position")
     out = work_path(spark, "export")
     csvio.export_csv(reviews, out)
     csvio.export_csv(reviews, out)
@@ -370,98 +177,10 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables into a fresh store, quarantining rows that break a rule."""
     store = TableStore(spark, work_path(spark, "quarantine-load"))
-    return loader.load_with_quarantine(spark, _db(spark, data_dir), store)
-
-
-# Estimates, samples, networks and models.
-
-
-def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct persons buying in each purchase month (HyperLogLog++)."""
-    return estimates.approx_distinct_buyers_by_month(_db(spark, data_dir))
-
-
-def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and 90th percentile item price per English category."""
-    return estimates.approx_price_quantiles_by_category(_db(spark, data_dir))
-
-
-def approx_heavy_hitter_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers holding at least 1% of all item rows, with their counts."""
-    return estimates.approx_heavy_hitter_sellers(_db(spark, data_dir))
-
-
-def sampled_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item revenue per customer state estimated from a Bernoulli sample of orders."""
-    return estimates.sampled_revenue_by_state(_db(spark, data_dir))
-
-
-def buyer_seller_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller with a sale: its buyer-seller component (named by its smallest seller id) and the component's size."""
-    return network.buyer_seller_components(_db(spark, data_dir))
-
-
-def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buying persons clustered into five segments on recency, frequency and spend."""
-    return models.customer_segments_kmeans(_db(spark, data_dir))
-
-
-def predict_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted score (1-5) for every review created on or after 2019-07-01, learned from earlier reviews."""
-    return models.predict_review_score(_db(spark, data_dir))
-
-
-def predict_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that an order purchased from 2019-07-01 on arrives after its estimated date, learned from earlier orders."""
-    return models.predict_late_delivery(_db(spark, data_dir))
-
-
-def forecast_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly order counts with a forecast for the next six months."""
-    return models.forecast_monthly_orders(_db(spark, data_dir))
+    return loader.load_with_quarantine(spark, open_dataset(spark, data_dir), store)
 
 
 def sample_order_items(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible 1% Bernoulli sample of item rows."""
     rows = read_with_row_identity(spark, table_path(data_dir, "order_items"), TABLES["order_items"].schema)
     return bernoulli_rows(rows, fraction, seed)
-
-
-def seller_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews and mean score per seller and review month."""
-    return operations.seller_rating_trend(_db(spark, data_dir))
-
-
-def delivery_time_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered orders, mean days to deliver and late share by seller-to-customer distance band."""
-    return geography.delivery_time_by_distance_band(_db(spark, data_dir))
-
-
-def payment_installment_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments and mean installments by order value band and payment type."""
-    return sales.payment_installment_value_bands(_db(spark, data_dir))
-
-
-def category_review_text_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of reviews with a written message per English category name."""
-    return sales.category_review_text_rate(_db(spark, data_dir))
-
-
-def seller_state_dispatch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of items dispatched late per seller state and month."""
-    return operations.seller_state_dispatch_lateness(_db(spark, data_dir))
-
-
-def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders waiting at each delivery stage at the end of every day."""
-    return backlog.open_orders_by_day(_db(spark, data_dir))
-
-
-def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates too far from the middle of their stated state."""
-    return geography.misplaced_coordinates(_db(spark, data_dir))
-
-
-def review_words_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of the review messages with the scores of their reviews."""
-    return operations.review_words_by_score(_db(spark, data_dir))

@@ -176,16 +176,27 @@ def read_csv_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame
     of them.
     """
     raw = read_csv_strings(spark, spec, path)
+    where = F.concat(F.lit(f"{spec.name}: line "), F.col(LINE).cast("string"))
+    return raw.select(*_checked(spec, where), LINE).orderBy(LINE).drop(LINE)
 
+
+def read_csv_rows(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """The rows of :func:`read_csv_table` in any order, without the cost of numbering
+    and sorting lines; reading fails with the file of a value that does not fit."""
+    where = F.concat(F.lit(f"{spec.name}: file "), F.col(_FILE))
+    return read_csv_tagged(spark, spec, path).select(*_checked(spec, where))
+
+
+def _checked(spec: TableSpec, where: Column) -> list[Column]:
+    """The typed columns, failing with the place of a value or line that does not fit."""
     def checked(name: str, t: T.DataType) -> Column:
         c = F.col(name)
         fits = c.isNull() | _fits(c, t)
-        where = F.concat(F.lit(f"{spec.name}: line "), F.col(LINE).cast("string"))
         return (F.when(F.col(BAD_RECORD).isNotNull(), F.raise_error(F.concat(where, F.lit(" has the wrong number of fields"))))
                 .when(~fits, F.raise_error(F.concat(where, F.lit(f", {name} does not fit its type: "), c)))
                 .otherwise(c if isinstance(t, T.StringType) else c.try_cast(t)).cast(t).alias(name))
 
-    return raw.select(*[checked(c, t) for c, t in spec.columns], LINE).orderBy(LINE).drop(LINE)
+    return [checked(c, t) for c, t in spec.columns]
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
