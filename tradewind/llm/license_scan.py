@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.llm.storage import read_table
-from tradewind.llm.wordhash import PUNCTUATION, slices, words_of
+from tradewind.llm.wordhash import PUNCTUATION, Words, slices, words_of
 
 MIN_COVERAGE = 0.9
 #: Words of a passage for each word of the wording.
@@ -36,6 +36,14 @@ and the following disclaimer. 2. Redistributions in binary form must reproduce t
 conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
 _CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+#: How licences are called in a sentence or a readme.
+_CALLED = (
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", "2-Clause BSD License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "3-Clause BSD License"),
+    ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPLv3"), ("GPL-2.0", "GNU General Public License v2.0"), ("GPL-3.0", "GNU General Public License v3.0"),
+    ("LGPL-2.1", "LGPLv2.1"), ("LGPL-3.0", "LGPLv3"), ("AGPL-3.0", "AGPLv3"), ("MPL-2.0", "Mozilla Public License 2.0"), ("Unlicense", "Unlicense"),
+)
 
 #: Short notices, file headers, the full texts of short licences and the titles of long ones, by licence.
 NOTICES = (
@@ -70,6 +78,16 @@ granted, provided that the above copyright notice and this permission notice app
 or promote products derived from this software without specific prior written permission."""),
     *((f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International") for short, name in _CC.items()),
     *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0") for short in _CC if short != "BY-NC"),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means."""),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *((name, f"under the {called}") for name, called in _CALLED),
+    *((f"CC-{short}-{version}", f"CC {short} {version}") for short in _CC for version in _CC_VERSIONS),
+    *((f"CC-{short}-{version}", f"Creative Commons {name} {version}") for short, name in _CC.items() for version in _CC_VERSIONS),
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in _CALLED)),
+    *((f"CC-{short}-{version}", f"SPDX-License-Identifier: CC-{short}-{version}") for short in _CC for version in _CC_VERSIONS),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
 )
 
 
@@ -162,13 +180,13 @@ def licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, mi
         found = words_of(pa.array([text for _, text in notices]), PUNCTUATION)
         wordings = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
         leasts = [max(1, math.ceil(len(w) * min_coverage)) for w in wordings]
+        vocabulary = np.unique(found.hashes)
         for batch in slices(batches):
             words = words_of(batch.column("text"), PUNCTUATION)
             rows = []
+            having = _texts_having(words, vocabulary)
             for (name, _), wording, least in zip(notices, wordings, leasts):
-                # Texts with too few of the words in all need no closer look.
-                known = np.concatenate([[0], np.cumsum(_member(words.hashes, wording))])
-                for k in np.flatnonzero(known[words.first[1:]] - known[words.first[:-1]] >= least).tolist():
+                for k in _candidates(having, np.searchsorted(vocabulary, wording), least):
                     rows += [(k, name, c, a, b, round(c * len(wording))) for a, b, c in _passages(words.hashes[words.first[k]:words.first[k + 1]], wording, least)]
             if rows:
                 owner, name, coverage, start, end = map(list, zip(*_best(rows)))
@@ -179,13 +197,24 @@ def licences(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, mi
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, licence string, coverage double, first_word long, end_word long")
 
 
-def _member(hashes: np.ndarray, wording: np.ndarray) -> np.ndarray:
+def _texts_having(words: Words, vocabulary: np.ndarray) -> list[np.ndarray]:
+    """For each word of the vocabulary the text of each of its occurrences."""
     table = np.zeros(1 << 16, bool)
-    table[wording & np.uint64(0xFFFF)] = True
-    found = table[hashes & np.uint64(0xFFFF)]
-    places = np.flatnonzero(found)
-    found[places] = np.isin(hashes[places], wording)
-    return found
+    table[vocabulary & np.uint64(0xFFFF)] = True
+    places = np.flatnonzero(table[words.hashes & np.uint64(0xFFFF)])
+    word = np.searchsorted(vocabulary, words.hashes[places])
+    known = vocabulary[np.minimum(word, len(vocabulary) - 1)] == words.hashes[places]
+    places, word = places[known], word[known]
+    order = np.argsort(word, kind="stable")
+    texts = np.searchsorted(words.first, places[order], "right") - 1
+    return np.split(texts, np.searchsorted(word[order], np.arange(1, len(vocabulary))))
+
+
+def _candidates(having: list[np.ndarray], wording: np.ndarray, least: int) -> list[int]:
+    """Texts that can cover enough of a wording.  If ``n`` of its words may be missing, a
+    text has at least one of any ``n + 1``; the rarest ones here leave the fewest texts."""
+    rarest = sorted(set(wording.tolist()), key=lambda w: len(having[w]))[:len(wording) - least + 1]
+    return np.unique(np.concatenate([having[w] for w in rarest])).tolist()
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
