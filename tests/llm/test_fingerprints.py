@@ -4,7 +4,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 
-from tradewind.llm.fingerprints import compared_with_edits, differences, paragraph_digests
+from tradewind.llm.fingerprints import changed_paragraphs, compared_with_edits, differences, paragraph_digests, paragraphs
 
 
 def test_peeling_recovers_the_difference_of_the_sets():
@@ -17,6 +17,37 @@ def test_peeling_recovers_the_difference_of_the_sets():
     assert differences(a, b).tolist() == [len(x ^ y) for x, y in zip(sets(a), sets(b))]
 
 
+def test_paragraphs_make_up_the_text():
+    texts = ["", None, " \n", "  One two\n\n three", "é " * 500, "x", "same\nsame\nSame\n"]
+    digests, starts, ends, data = paragraphs(pa.array(texts))
+    for k, text in enumerate(texts):
+        own = sorted(zip(starts[digests.owner == k], ends[digests.owner == k]))
+        assert b"".join(data[a:b].tobytes() for a, b in own) == (text or "").encode()
+    assert len(set(zip(digests.owner.tolist(), digests.value.tolist()))) == len(digests.value)
+    assert len(paragraph_digests(pa.array([], pa.string())).value) == 0
+
+
+def test_case_space_and_repeats_count():
+    a = pa.array(["One two\nthree", "One two\nthree", "One two\nthree", "a\nb\n"])
+    b = pa.array(["one two\nthree", "One  two\nthree", "One two\nOne two\nthree", "b\na\n"])
+    assert np.minimum(differences(paragraph_digests(a), paragraph_digests(b)), 1).tolist() == [1, 1, 1, 0]
+
+
+def test_changed_paragraphs_are_recovered(spark):
+    lines = [f"line {k}\n" for k in range(300)]
+    digests = lambda text: sorted(paragraph_digests(pa.array([text])).value.view(np.int64).tolist())
+    rows = [(1, "".join(lines), "".join(lines[:7] + ["New é\n"] + lines[8:])), (2, None, "all\n"), (3, "x\ny\n", "y\nx\n"), (4, "a\na\n", "a\n"), (None, "".join(lines), ""), (6, None, None)]
+    found = {}
+    versions = spark.createDataFrame([(*r, "other") for r in rows], "doc_id long, text string, new_text string, change string")
+    for r in changed_paragraphs(versions).collect():
+        found.setdefault((r.doc_id, r.change), []).append((r.digest, r.paragraph))
+    assert {key for key in found} == {(1, "removed"), (1, "added"), (2, "added"), (4, "removed"), (None, "removed")}
+    text = lambda *key: "".join(p for _, p in found[key])
+    assert "line 7\n" in text(1, "removed") and "New é\n" in text(1, "added") and len(found[1, "added"]) <= 3
+    assert text(2, "added") == "all\n" and text(4, "removed") == "a\n"
+    assert sorted(d for d, _ in found[None, "removed"]) == digests("".join(lines))
+
+
 def test_neighbours_and_edits(docs):
     rnd = random.Random(2)
     rows = [(7 * d, " ".join(rnd.choice(["é", "red", "fish\n", "blue,"]) for _ in range(rnd.randint(0, 90)))) for d in rnd.sample(range(1000), 120)]

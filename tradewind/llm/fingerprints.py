@@ -5,7 +5,9 @@ Subtracting one from another leaves only the digests that differ, and peeling
 cells that hold a single one recovers them.  If a table is too small for the
 difference, larger ones are compared until it is recovered whole.  Paragraphs end
 at line ends and, within long lines, after words chosen by their own hash, so an
-edit changes only the paragraphs it touches.
+edit changes only the paragraphs it touches.  A digest stands for a paragraph's exact
+bytes and for how often the text had it before; only the order of paragraphs is
+left out.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.storage import read_table
-from tradewind.llm.wordhash import SLICE_BYTES, mix, words_of
+from tradewind.llm.wordhash import SLICE_BYTES, mix, run_hasher, slices, words_of
 
 #: Cells of a fingerprint, in three equal parts; each digest has one in each part.
 CELLS = 12
@@ -33,7 +35,7 @@ _PARTS = 3
 
 @dataclass
 class Digests:
-    """Distinct paragraph digests of some texts; those of text i have owner i."""
+    """Paragraph digests of some texts; those of text i have owner i."""
 
     owner: np.ndarray
     value: np.ndarray
@@ -48,23 +50,32 @@ class Digests:
         return Digests(owner, self.value[first[rows][owner] + within], counts)
 
 
-def paragraph_digests(texts: pa.Array) -> Digests:
+def paragraphs(texts: pa.Array) -> tuple[Digests, np.ndarray, np.ndarray, np.ndarray]:
+    """The digests, the start and end of each one's paragraph, and the bytes that these
+    are places in.  Paragraphs hold the white space after their words, the first one also
+    that before them, so they make up the whole text."""
     words = words_of(texts)
-    n = len(texts)
-    if not len(words.hashes):
-        return Digests(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(n, np.int64))
-    text = np.repeat(np.arange(n), np.diff(words.first))
+    n, filled = len(texts), np.diff(words.first) > 0
     last = words.hashes % np.uint64(WORDS_PER_PARAGRAPH) == 0
     last |= np.append(words.data, 10)[words.ends] == 10
-    last[words.first[1:][np.diff(words.first) > 0] - 1] = True
-    starts = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
-    place = np.arange(len(last)) - np.repeat(starts, np.diff(np.append(starts, len(last))))
-    values = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts))
-    owner = text[starts]
+    last[words.first[1:][filled] - 1] = False
+    # Each text that isn't empty begins one, and so does each word after a last one.
+    begun = np.flatnonzero(np.diff(words.text) > 0)
+    starts = np.sort(np.concatenate([words.text[begun], words.starts[np.flatnonzero(last) + 1]]))
+    ends = np.append(starts[1:], len(words.data))[:len(starts)]
+    owner = np.searchsorted(words.text, starts, "right") - 1
+    values = run_hasher(words.data)(starts, ends)
     order = np.lexsort((values, owner))
     owner, values = owner[order], values[order]
-    new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (values[1:] != values[:-1])])
-    return Digests(owner[new], values[new], np.bincount(owner[new], minlength=n))
+    place = np.arange(len(owner))
+    new = np.append(True, (owner[1:] != owner[:-1]) | (values[1:] != values[:-1]))[:len(owner)]
+    before = place - np.maximum.accumulate(np.where(new, place, 0))
+    values = mix(values + before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return Digests(owner, values, np.bincount(owner, minlength=n)), starts[order], ends[order], words.data
+
+
+def paragraph_digests(texts: pa.Array) -> Digests:
+    return paragraphs(texts)[0]
 
 
 @dataclass
@@ -102,9 +113,9 @@ class Tables:
         return [b64encode(raw[i:i + size]).decode() for i in range(0, len(raw), size)]
 
 
-def peel(table: Tables, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owners and values of the recovered digests, and which tables came out empty."""
-    owners, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def peel(table: Tables, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Owners, values and signs of the recovered digests, and which tables came out empty."""
+    owners, values, signs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     for _ in range(cells * _PARTS):
         single = np.flatnonzero(np.abs(table.count) == 1)
         sign = table.count[single]
@@ -121,21 +132,28 @@ def peel(table: Tables, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         table.add(owner, value, -sign, cells)
         owners.append(owner)
         values.append(value)
+        signs.append(sign)
     left = (table.count != 0) | (table.total != 0)
-    return np.concatenate(owners), np.concatenate(values), ~left.reshape(-1, cells).any(1)
+    return np.concatenate(owners), np.concatenate(values), np.concatenate(signs), ~left.reshape(-1, cells).any(1)
 
 
-def differences(a: Digests, b: Digests) -> np.ndarray:
-    """How many paragraphs each pair of texts doesn't share, by tables that grow
-    for the pairs whose difference didn't fit."""
-    found = np.zeros(len(a.counts), np.int64)
+def recovered(a: Digests, b: Digests) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair, value and sign of each digest that only one text of a pair has: 1 if ``a``
+    has it and -1 if ``b`` has.  Tables grow for pairs whose difference didn't fit."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))]
     open_rows, cells = np.arange(len(a.counts)), CELLS
     while len(open_rows):
         table = Tables.of(a.take(open_rows), cells).minus(Tables.of(b.take(open_rows), cells))
-        owner, _, done = peel(table, cells)
-        found[open_rows[done]] = np.bincount(owner, minlength=len(open_rows))[done]
+        owner, value, sign, done = peel(table, cells)
+        whole = done[owner]
+        found.append((open_rows[owner[whole]], value[whole], sign[whole]))
         open_rows, cells = open_rows[~done], cells * GROWTH
-    return found
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def differences(a: Digests, b: Digests) -> np.ndarray:
+    """How many paragraphs each pair of texts doesn't share."""
+    return np.bincount(recovered(a, b)[0], minlength=len(a.counts))
 
 
 def likeness(a: Digests, b: Digests) -> np.ndarray:
@@ -226,6 +244,30 @@ def compared_with_edits(docs: DataFrame) -> DataFrame:
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
+def changed_paragraphs(versions: DataFrame) -> DataFrame:
+    """``doc_id, change, digest, paragraph`` for each paragraph of
+    ``versions(doc_id, text, new_text)`` that only one of the two texts has, with
+    ``change`` 'removed' or 'added'.
+
+    A paragraph that a text has more often than the other is reported for each time more;
+    moved ones are not reported.  A null text counts as empty, repeated rows are
+    reported each for itself, and other columns are ignored.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in slices(batches) for part in slices(iter([whole]), "new_text")):
+            sides = [paragraphs(batch.column(name)) for name in ("text", "new_text")]
+            owner, value, sign = recovered(sides[0][0], sides[1][0])
+            for change, which, (digests, starts, ends, data) in zip(("removed", "added"), (sign > 0, sign < 0), sides):
+                wanted = set(zip(owner[which].tolist(), value[which].tolist()))
+                places = [k for k, pair in enumerate(zip(digests.owner.tolist(), digests.value.tolist())) if pair in wanted]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(digests.owner[places])), pa.array([change] * len(places), pa.string()), pa.array(digests.value[places].view(np.int64)),
+                     pa.array([data[starts[k]:ends[k]].tobytes().decode() for k in places], pa.string())],
+                    ["doc_id", "change", "digest", "paragraph"])
+
+    return versions.select("doc_id", "text", "new_text").mapInArrow(run, f"doc_id {dict(versions.dtypes)['doc_id']}, change string, digest long, paragraph string")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of their edited versions."""
     return compared_with_edits(read_table(spark, data_dir, "documents"))
