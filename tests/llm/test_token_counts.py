@@ -24,6 +24,18 @@ def test_edited_counts_equal_full_counts():
     assert encoded < length / 3
 
 
+def test_small_edits_keep_the_leaves():
+    codes, rnd, text = counter(RANKS), random.Random(2), "some words " * 10000
+    tree = TokenTree(*codes.leaves(codes.split.findall(text)))
+    before, rebuilt = tree.leaves, 0
+    for _ in range(1000):
+        leaves, place = tree.leaves, rnd.randint(0, len(text))
+        text, _ = tree.edit(codes, text, place, place + rnd.choice([0, 0, 4]), " new ")
+        rebuilt += tree.leaves != leaves
+    assert tree.tokens == len(codes.encoding.encode_ordinary(text))
+    assert rebuilt < 20 and tree.leaves < 1.1 * before
+
+
 def test_odd_rows(docs):
     table = docs([(1, None), (2, ""), (None, "a b"), (4, "a b"), (4, "a b"), (5, "it's " * 30000)]).selectExpr("*", "'x' as n_tokens", """case
         when doc_id = 5 then array(named_struct('start', 7, 'end', 9, 'text', 'new'), null, named_struct('start', 999999, 'end', 3, 'text', ' end'))

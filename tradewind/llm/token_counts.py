@@ -1,7 +1,8 @@
 """Token counts that follow edits without encoding the whole text again.
 
 Each document keeps a tree over its pre-tokens: leaves of a few dozen with their
-characters and tokens, and sums above them.  An edit is located by the sums.  Only
+characters and tokens, and sums above them.  An edit is located by the sums, and as
+leaves may grow to twice their size, most edits change only the sums above them.  Only
 the leaves it touches are encoded again, from two characters before it, since a
 pre-token may depend on what follows, up to the first old leaf border that the
 new split also has.  From there on the split and its counts are the same.
@@ -49,11 +50,15 @@ class Counter:
                     self.known[part] = len(self.encoding.encode_ordinary(part))
             return list(map(self.known.__getitem__, parts))
 
-    def leaves(self, parts: list[str]) -> tuple[list[int], list[int]]:
-        """Characters and tokens of each ``LEAF`` parts."""
+    def leaves(self, parts: list[str], before: int = 0) -> tuple[list[int], list[int]]:
+        """Characters and tokens of each ``LEAF`` parts.  In place of ``before`` leaves
+        there are as many new ones, if these have up to twice as many parts and, where
+        there are several, no less than half."""
         if not parts:
             return [], []
         starts = np.arange(0, len(parts), LEAF)
+        if before == 1 and len(parts) <= 2 * LEAF or before > 1 and before * LEAF <= 2 * len(parts) <= 4 * before * LEAF:
+            starts = np.arange(before) * len(parts) // before
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         return np.add.reduceat(sizes, starts).tolist(), np.add.reduceat(np.array(self.counts(parts), np.int64), starts).tolist()
 
@@ -127,7 +132,7 @@ class TokenTree:
             at = match.end()
         else:
             last = self.leaves
-        self.replace(first, last, *codes.leaves(parts))
+        self.replace(first, last, *codes.leaves(parts, last - first))
         return after, at - begin
 
 
@@ -154,7 +159,8 @@ def recounted(docs: DataFrame, ranks: str) -> DataFrame:
 
     ``edits`` is an array of structs ``start, end, text``, applied in turn to the
     text as the ones before left it; places beyond its end count as the end, null
-    edits and null fields as nothing to change.  Returns ``doc_id, n_tokens,
+    edits and null fields as nothing to change.  Repeated rows are counted each for
+    itself, and other columns are left out.  Returns ``doc_id, n_tokens,
     edited_tokens, encoded_chars`` with the new ``text, leaf_chars, leaf_tokens``.
     """
     kind = dict(docs.dtypes)["doc_id"]
