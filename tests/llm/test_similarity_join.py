@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tradewind.llm.similarity_join import Threshold, band_keys, bands, linked_documents, one_of_each_group
+from tradewind.llm.similarity_join import Threshold, _sets, band_keys, bands, linked_documents, one_of_each_group
 from tradewind.llm.wordhash import shingles, words_of
 
 
@@ -84,6 +84,17 @@ def test_similar_sets_always_share_a_key():
                 assert set(band_keys(a, band)[0]) & set(band_keys(b, band)[0])
 
 
+def test_sets_that_their_keys_do_not_cover_are_linked(docs):
+    rnd, limit = random.Random(5), Threshold(80, 100)
+    texts = [" ".join(f"w{rnd.randrange(10 ** 6)}" for _ in range(14)) for _ in range(6000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    rare = [texts[i] for part in _sets(5, limit)(iter([batch])) for i, uncovered in zip(*(part.column(c).to_pylist() for c in ("doc_id", "uncovered"))) if uncovered]
+    assert rare
+    rows = [(2 * k, text) for k, text in enumerate(rare)] + [(2 * k + 1, text.rsplit(" ", 1)[0] + " changed") for k, text in enumerate(rare)]
+    found = {r.doc_id: r.component_id for r in linked_documents(docs(rows + [(10 ** 6 + k, text) for k, text in enumerate(texts[:50]) if text not in rare])).collect()}
+    assert all(found[2 * k] == found[2 * k + 1] == 2 * k for k in range(len(rare)))
+
+
 def test_words_are_split_at_ascii_space_only():
     words = words_of(pa.array(["Ab  cd", None, "ab cd", "cd\x0bab", "ab\x85cd"]))
     assert [len(s) for s in shingles(words, 1)] == [2, 0, 2, 2, 1]

@@ -214,13 +214,14 @@ def linked_documents(docs: DataFrame, width: int = 5, num: int = 80, den: int =
     sets = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("uncovered").alias("uncovered"))
 
     entries = stored(_askers(stored(_shared_keys(texts, width, limit), "shared-keys")), "candidate-keys")
-    uncovered = stored(_uncovered_pairs(sets, limit), "uncovered-pairs")
+    asking = stored(_asking_and_near_sizes(sets, limit), "uncovered-sets")
 
-    needed = entries.select("set_id").unionByName(uncovered.selectExpr("a as set_id")).unionByName(uncovered.selectExpr("b as set_id")).distinct()
+    needed = entries.select("set_id").unionByName(asking.select("set_id")).distinct()
     wanted = members(sets.join(needed, "set_id", "left_semi").select(F.xxhash64("doc_id")))
     found = docs.select("text", F.xxhash64("doc_id").alias("row")).mapInArrow(_hashes(width, wanted), "set_id long, hashes array<long>")
     hashes = stored(found.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.first("hashes").alias("hashes")), "shingles")
 
+    uncovered = stored(_uncovered_pairs(asking, hashes, limit), "uncovered-pairs")
     entries = stored(_near_enough(entries, hashes, limit), "near-keys")
     first = stored(entries.select(*ordered("centre", "set_id")).filter("a <> b").unionByName(uncovered).distinct(), "first-pairs")
     links = stored(_links(first, hashes, limit), "first-links")
@@ -279,12 +280,28 @@ def _near_enough(entries: DataFrame, hashes: DataFrame, limit: Threshold) -> Dat
             .select("key", "set_id", "asks", "n", "shared", F.min(F.struct("own", "set_id")).over(key)["set_id"].alias("centre")))
 
 
-def _uncovered_pairs(sets: DataFrame, limit: Threshold) -> DataFrame:
-    """Pairs for the very rare sets whose shingles fall into too few segments to
-    cover the bound: with every set of a size that can be similar."""
+def _asking_and_near_sizes(sets: DataFrame, limit: Threshold) -> DataFrame:
+    """``set_id, n, uncovered`` of the very rare sets whose shingles fall into too few
+    segments to cover the bound, and of all sets of a size that can be similar."""
     smaller = F.explode(F.sequence(F.ceil(F.col("n") * limit.num / limit.den), F.col("n")))
-    asking = sets.filter("uncovered").select(F.col("set_id").alias("asking"), smaller.alias("n"))
-    return asking.join(sets.select("set_id", "n"), "n").filter("asking <> set_id").select(*ordered("asking", "set_id"))
+    sizes = sets.filter("uncovered").select("n").distinct().select(smaller.alias("n")).distinct()
+    return sets.select("set_id", "n", "uncovered").join(sizes, "n", "left_semi")
+
+
+def _uncovered_pairs(asking: DataFrame, hashes: DataFrame, limit: Threshold) -> DataFrame:
+    """Pairs of an uncovered set and another set that has one of its rarest shingles.
+
+    A similar set lacks at most ``missing`` shingles of the uncovered one, so it has at
+    least one of any ``missing + 1``.
+    """
+    rows = asking.join(hashes, "set_id").select("set_id", "n", "uncovered", F.explode("hashes").alias("hash"))
+    often = rows.groupBy("hash").agg(F.count("*").alias("sets"))
+    rarest = Window.partitionBy("set_id").orderBy("sets", "hash")
+    missing = F.col("n") - F.ceil(F.col("n") * limit.num / limit.den)
+    probes = (rows.filter("uncovered").join(often.filter("sets > 1"), "hash", "left").fillna(1, ["sets"])
+              .withColumn("place", F.row_number().over(rarest)).filter(F.col("place") <= missing + 1)
+              .select("hash", F.col("set_id").alias("asking"), F.col("n").alias("most")))
+    return probes.join(rows.select("hash", "set_id", "n"), "hash").filter(f"asking <> set_id and n <= most and {limit.den} * n >= {limit.num} * most").select(*ordered("asking", "set_id")).distinct()
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100) -> DataFrame:
