@@ -1,6 +1,7 @@
 """Cash flow, growth, delivery promises, recommendations and cleaned copies."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -73,6 +74,25 @@ def test_buyers_of_the_same_products_get_the_same_answer(spark):
     assert found == {"u1": [("c", 2), ("d", 1)], "u2": [("d", 1)], "u3": [("b", 2), ("c", 1)], "u4": [("b", 2), ("c", 1)], "u5": [("b", 2), ("c", 1)]}
 
 
+def test_best_sellers_links_are_not_all_gone_through_for_each_buyer(spark, monkeypatch):
+    bought = {f"u{i}": {"h", f"x{i}"} | ({"g"} if i % 10 < 2 else set()) | ({f"x{i + 5}"} if i % 10 == 1 else set()) for i in range(200)}
+    bought |= {"one-h": {"h"}, "one-g": {"g"}, "both": {"g", "h"}}
+    db = dataset(spark, {"customers": [(f"c-{u}", u, None, None, None) for u in bought], "order_headers": [order(f"o-{u}", f"c-{u}") for u in bought],
+                         "order_items": [item(f"o-{u}", p, "1", n) for u, products in bought.items() for n, p in enumerate(sorted(products))]})
+    buyers = Counter(p for products in bought.values() for p in products)
+    links = Counter((p, q) for products in bought.values() for p in products for q in products if p != q)
+    expected = set()
+    for u, products in bought.items():
+        scores = {q: sum(links[p, q] for p in products) for q in buyers if q not in products}
+        best = sorted((q for q in scores if scores[q]), key=lambda q: (-scores[q], -buyers[q], q))[:3]
+        expected |= {(u, position, q, scores[q]) for position, q in enumerate(best, 1)}
+    found, leading = [], recommendations._leading_links
+    monkeypatch.setattr(recommendations, "_leading_links", lambda *a: found.append(leading(*a)) or found[-1])
+    assert set(map(tuple, recommendations.recommend_products(db, n=3).collect())) == expected
+    # All links of all sets are over 40,000.
+    assert 0 < found[0].count() < 8000
+
+
 def test_cleaning_twice_changes_nothing_more(spark, tmp_path):
     product = lambda key, category: (key, category, *[None] * 7)
     db = dataset(spark, {
