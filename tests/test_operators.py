@@ -180,3 +180,17 @@ def test_edges_of_a_hub_are_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_numbering_rows_does_not_shuffle_them(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(20).repartition(3).write.parquet(path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_input_position(spark.read.parquet(path), "pos")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.pos for r in numbered.collect()) == list(range(1, 21))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
