@@ -105,14 +105,15 @@ def number_lines(tagged: DataFrame) -> DataFrame:
 
     A split's rows carry consecutive sequence numbers, so a row's line is
     the number of rows in earlier splits plus its place in its own split.
-    Only one row per split is aggregated and ordered.
+    Only one row per split is aggregated and ordered, and sent to every task, so
+    that the lines themselves are not shuffled.
     """
     splits = (tagged.groupBy(_FILE, _BLOCK)
               .agg(F.min(_SEQ).alias("__first"), F.count(F.lit(1)).alias("__n")))
     earlier = Window.orderBy(*file_order(_FILE), _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(_FILE, _BLOCK, "__first",
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    return (tagged.join(offsets, [_FILE, _BLOCK])
+    return (tagged.join(F.broadcast(offsets), [_FILE, _BLOCK])
             .withColumn(LINE, F.col(_SEQ) - F.col("__first") + F.col("__before") + F.lit(1))
             .drop(_FILE, _BLOCK, _SEQ, "__first", "__before"))
 
