@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tradewind.model import TABLES
+from tradewind.model import LOAD_ORDER, TABLES
 from tradewind.plans import refresh
 from tradewind.plans.refresh import MEASURES, refresh_store_and_report
 from tradewind.sources import csvio, loader
@@ -217,3 +217,29 @@ def test_preview_pairs_equal_rows_off(spark, tmp_path):
     assert found["geolocation"] == (0, 0, 0, 0, 0, None)
     assert found["order_items"] == (6, 6, 6, 0, 0, 0)
     assert versions == {name: store.version(name) for name in TABLES}
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    spec = TABLES["sellers"]
+    (tmp_path / "s.csv").write_text("a,b,c,d\n" + "".join(f"s{i},1,x,SP\n" for i in range(9)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for files too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = csvio.read_csv_strings(spark, spec, str(tmp_path / "s.csv"))
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert {r.seller_id: r[csvio.LINE] for r in lines.collect()} == {f"s{i}": i + 1 for i in range(9)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_quarantine_compares_only_rows_with_repeated_keys(spark, tmp_path, monkeypatch):
+    seller = lambda key, city="x": (key, "1", city, "SP")
+    rows = [seller(f"s{i}") for i in range(20)] + [seller("s1"), seller("s2", "y"), seller(None)]
+    db = {spec.name: spark.createDataFrame(rows if spec.name == "sellers" else [], spec.schema) for spec in LOAD_ORDER}
+    compared, split = [], loader._split_duplicates
+    monkeypatch.setattr(loader, "_split_duplicates", lambda df, key: compared.append(df.count()) or split(df, key))
+    store = TableStore(spark, str(tmp_path / "store"))
+    found = {(r.table, r.reason): r.n_rows for r in loader.load_with_quarantine(spark, db, store).collect() if r.n_rows}
+    assert found == {("sellers", "kept"): 19, ("sellers", "duplicate_key"): 3, ("sellers", "null_required"): 1}
+    assert sum(compared) == 4

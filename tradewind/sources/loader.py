@@ -23,7 +23,7 @@ from tradewind.functions.exprs import key_text
 from tradewind.model import LOAD_ORDER, TABLES, TableSpec, foreign_keys_of
 from tradewind.operators.integrity import duplicate_keys, missing_parents, null_violations
 from tradewind.operators.ranking import with_input_position
-from tradewind.session import work_path
+from tradewind.session import stored, work_path
 from tradewind.sources.csvio import BAD_RECORD, LINE, misfit, number_lines, read_csv_tagged, type_problems, typed
 from tradewind.sources.store import TableStore, stored_schema
 
@@ -241,55 +241,43 @@ def load_files_with_quarantine(spark: SparkSession, csv_dir: str, store: TableSt
     return load_with_quarantine(spark, db, store)
 
 
+def _decided(store: TableStore, spec: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep, and the rejected ones with their reason."""
+    cols = rows.columns
+    incomplete = reduce(lambda a, b: a | b, (F.col(c).isNull() for c in spec.required), F.lit(False))
+    rejected = rows.filter(incomplete).withColumn(REASON, F.lit(NULL_REQUIRED))
+    kept = rows.filter(~incomplete)
+    if spec.primary_key:
+        key = list(spec.primary_key)
+        repeated = stored(kept.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*key), f"repeated-{spec.name}")
+        copies, duplicates = _split_duplicates(kept.join(repeated, key, "left_semi").select(*cols), key)
+        kept = kept.join(repeated, key, "left_anti").select(*cols).unionByName(copies)
+        rejected = rejected.unionByName(duplicates.withColumn(REASON, F.lit(DUPLICATE_KEY)))
+    for fk in foreign_keys_of(spec.name):
+        if fk.deferred:
+            continue
+        parents = store.read(fk.parent).select(F.col(fk.parent_column).alias(fk.column))
+        missing = stored(rows.select(fk.column).dropna().distinct().join(parents, fk.column, "left_anti"), f"missing-{fk.name}")
+        rejected = rejected.unionByName(kept.join(missing, fk.column, "left_semi").select(*cols).withColumn(REASON, F.lit(MISSING_PARENT)))
+        kept = kept.join(missing, fk.column, "left_anti").select(*cols)
+    return kept, rejected
+
+
 def load_with_quarantine(spark: SparkSession, db: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Keep valid rows, quarantine the rest with a reason; counts per table and reason.
 
     Reasons, first match wins: ``null_required`` (a primary key or NOT NULL
     column is NULL), ``duplicate_key`` and ``missing_parent`` (a non-NULL
     foreign key with no kept parent; the category key is not checked).
-    Each table is decided in one pass and staged once with its reason, then
-    split into the kept table and the quarantine.
+    Repeated keys and keys without a parent are found first, from the key columns alone;
+    the rows then only look them up.
     """
     for spec in LOAD_ORDER:
-        cols = spec.column_names
-        df = db[spec.name].select(*cols)
-        parts = []
-        if spec.required:
-            null_any = F.lit(False)
-            for c in spec.required:
-                null_any = null_any | F.col(c).isNull()
-            parts.append(df.filter(null_any).withColumn(REASON, F.lit(NULL_REQUIRED)))
-            df = df.filter(~null_any)
-        if spec.primary_key:
-            df, dups = _split_duplicates(df, list(spec.primary_key))
-            parts.append(dups.withColumn(REASON, F.lit(DUPLICATE_KEY)))
-        checks = [fk for fk in foreign_keys_of(spec.name) if not fk.deferred]
-        if checks:
-            lacking = F.lit(False)
-            for i, fk in enumerate(checks):
-                # Written first, as Spark splits the rows of a popular parent only if neither
-                # side of the join is an aggregate.
-                keys = work_path(spark, f"parents-{fk.parent}")
-                store.read(fk.parent).select(F.col(fk.parent_column).alias(f"__p{i}")).distinct().write.parquet(keys)
-                parents = spark.read.parquet(keys).withColumn(f"__has{i}", F.lit(True))
-                df = df.join(parents, F.col(fk.column) == F.col(f"__p{i}"), "left").drop(f"__p{i}")
-                lacking = lacking | (F.col(fk.column).isNotNull() & F.col(f"__has{i}").isNull())
-            df = df.withColumn(REASON, F.when(lacking, F.lit(MISSING_PARENT)))
-            df = df.drop(*[f"__has{i}" for i in range(len(checks))])
-        else:
-            df = df.withColumn(REASON, F.lit(None).cast("string"))
-        decided = df
-        for part in parts:
-            decided = decided.unionByName(part)
-        staged = f"{store.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
-        decided.write.parquet(staged)
-        decided = spark.read.parquet(staged)
-        kept = decided.filter(F.col(REASON).isNull()).select(*cols)
+        kept, rejected = _decided(store, spec, db[spec.name].select(*spec.column_names))
         if spec.surrogate_key:
-            kept = with_input_position(kept, out=spec.surrogate_key, start=_next_id(store, spec))
+            kept = with_input_position(stored(kept, f"kept-{spec.name}"), out=spec.surrogate_key, start=_next_id(store, spec))
         store.write(spec.name, kept.select(*[f.name for f in stored_schema(spec).fields]), append=True)
-        _quarantine(store, spec, decided.filter(F.col(REASON).isNotNull()), F.col(REASON))
-        _remove(spark, staged)
+        _quarantine(store, spec, rejected, F.col(REASON))
     q = store.read("quarantine", schema="table string, reason string, record string")
     rejected_counts = q.groupBy("table", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
     kept_counts = None
