@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tradewind.model import LOAD_ORDER, TABLES
 from tradewind.plans import refresh
@@ -243,3 +244,30 @@ def test_quarantine_compares_only_rows_with_repeated_keys(spark, tmp_path, monke
     found = {(r.table, r.reason): r.n_rows for r in loader.load_with_quarantine(spark, db, store).collect() if r.n_rows}
     assert found == {("sellers", "kept"): 19, ("sellers", "duplicate_key"): 3, ("sellers", "null_required"): 1}
     assert sum(compared) == 4
+
+
+def test_load_writes_rows_once(spark, tmp_path, monkeypatch):
+    csv_dir = _csv_dir(spark, tmp_path, dataset(spark))
+    store, written = TableStore(spark, str(tmp_path / "store")), []
+    write_parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(path) or write_parquet(self, path, *a, **k))
+    loader.load_dataset(spark, csv_dir, store)
+    for spec in LOAD_ORDER:
+        assert len([p for p in written if f"/{spec.name}" in p]) == (2 if spec.surrogate_key else 1), spec.name
+
+
+def test_files_without_rows_load(spark, tmp_path):
+    os.makedirs(tmp_path / "csv" / "customers.csv")
+    write(str(tmp_path / "csv" / "sellers.csv"), "seller_id,zip,city,state\n")
+    got = loader.load_dataset(spark, str(tmp_path / "csv"), TableStore(spark, str(tmp_path / "store"))).take(2)
+    assert [tuple(r) for r in got] == [("customers", "loaded", 0), ("sellers", "loaded", 0)]
+
+
+def test_refused_lines_leave_no_rows(spark, tmp_path):
+    # Made-up lines: a state code that is too long, and a field too many.
+    for line in ("s1,01001,sao paulo,SPX", "s1,01001,sao paulo,SP,x"):
+        write(str(tmp_path / "csv" / "sellers.csv"), f"seller_id,zip,city,state\n{line}\n")
+        store = TableStore(spark, str(tmp_path / "store"))
+        outcome = loader.load_table(spark, store, TABLES["sellers"], str(tmp_path / "csv" / "sellers.csv"))
+        assert (outcome.status, outcome.n_rows, outcome.problems["type"]) == ("failed", 0, 1)
+        assert not list((tmp_path / "store" / "sellers").glob("seg-*"))

@@ -22,6 +22,7 @@ from tradewind.session import work_path
 
 BAD_RECORD = "__bad_record"
 LINE = "__line"
+UNFIT = "__unfit"
 _FILE = "__file"
 _BLOCK = "__block"
 _SEQ = "__seq"
@@ -164,9 +165,9 @@ def misfit(spec: TableSpec) -> Column:
 
 
 def typed(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast the string columns to the declared types (fitting values only)."""
+    """Cast the string columns to the declared types (fitting values only).  ``LINE`` and ``UNFIT`` stay, if there."""
     return raw.select(*[F.col(c).try_cast(t).alias(c) if not isinstance(t, T.StringType) else F.col(c)
-                        for c, t in spec.columns], LINE)
+                        for c, t in spec.columns], *[c for c in raw.columns if c in (LINE, UNFIT)])
 
 
 def read_csv_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:

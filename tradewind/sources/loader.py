@@ -1,13 +1,13 @@
 """Loading CSV files into checked, typed tables of a ``TableStore``.
 
-A table is tried only after its parents, parsed once into a staging
-folder, and checked there: every field fits its type, required columns
-are filled, the primary key is unique within the batch and against stored
-rows, and every foreign key value has a stored parent (the category key is
-checked after loading instead).  Only a table that passes is published,
-in one atomic step; the first failing table stops the load and leaves the
-earlier ones loaded.  Reviews get surrogate ids continuing after the
-stored maximum, in file order.
+A table is tried only after its parents, parsed once into a new part of the
+table that readers don't see yet, and checked there: every field fits its
+type, required columns are filled, the primary key is unique within the
+batch and against stored rows, and every foreign key value has a stored
+parent (the category key is checked after loading instead).  Only a table
+that passes is published, in one atomic step; the first failing table stops
+the load and leaves the earlier ones loaded.  Reviews get surrogate ids
+continuing after the stored maximum, in file order.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tradewind.model import LOAD_ORDER, TABLES, TableSpec, foreign_keys_of
 from tradewind.operators.integrity import duplicate_keys, missing_parents, null_violations
 from tradewind.operators.ranking import with_input_position
 from tradewind.session import stored, work_path
-from tradewind.sources.csvio import BAD_RECORD, LINE, misfit, number_lines, read_csv_tagged, type_problems, typed
+from tradewind.sources.csvio import BAD_RECORD, LINE, UNFIT, misfit, number_lines, read_csv_tagged, type_problems, typed
 from tradewind.sources.store import TableStore, stored_schema
 
 LOADED, SKIPPED, FAILED, NOT_TRIED = "loaded", "skipped", "failed", "not_tried"
@@ -43,9 +43,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def batch_problems(store: TableStore, spec: TableSpec, raw: DataFrame, batch: DataFrame) -> dict[str, int]:
+def batch_problems(store: TableStore, spec: TableSpec, batch: DataFrame) -> dict[str, int]:
     """Which kinds of problem a batch has (1 if any), found in one Spark job."""
-    checks = {"type": type_problems(raw, spec)}
+    checks = {"type": batch.filter(UNFIT)}
     if spec.required:
         checks["not_null"] = null_violations(batch, spec.name, list(spec.required),
                                              list(spec.primary_key) or list(spec.required))
@@ -57,31 +57,40 @@ def batch_problems(store: TableStore, spec: TableSpec, raw: DataFrame, batch: Da
         if not fk.deferred:
             checks[f"fk:{fk.name}"] = missing_parents(batch, store.read(fk.parent), fk)
     flags = [df.limit(1).select(F.lit(kind).alias("kind")) for kind, df in checks.items()]
-    union = flags[0]
-    for f in flags[1:]:
-        union = union.unionByName(f)
-    found = {r.kind for r in union.collect()}
+    found = {r.kind for r in reduce(DataFrame.unionByName, flags).collect()}
     return {kind: int(kind in found) for kind in checks}
 
 
+def _write_typed(spark: SparkSession, store: TableStore, spec: TableSpec, path: str, segment: str) -> DataFrame:
+    """Write a CSV file's rows as a segment, and return them with a mark on lines that
+    don't fit the table's types.  Readers of the table don't see the mark.
+
+    Rows are written once.  Only a table with ids of its own has its lines staged first,
+    as a line's number depends on the length of all splits before it.
+    """
+    lines, staging = read_csv_tagged(spark, spec, path), None
+    if spec.surrogate_key:
+        staging = f"{store.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
+        lines.write.parquet(staging)
+        lines = number_lines(spark.read.parquet(staging))
+    rows = typed(lines.withColumn(UNFIT, misfit(spec)), spec)
+    if spec.surrogate_key:
+        rows = rows.withColumn(spec.surrogate_key, F.col(LINE) + F.lit(_next_id(store, spec) - 1))
+    rows = rows.select(*stored_schema(spec).names, UNFIT)
+    rows.write.parquet(segment)
+    if staging:
+        _remove(spark, staging)
+    return spark.read.schema(rows.schema).parquet(segment)
+
+
 def load_table(spark: SparkSession, store: TableStore, spec: TableSpec, path: str) -> TableOutcome:
-    """Parse, stage, check and (if clean) publish one table's CSV as an append."""
-    staging = f"{store.root}/_staging/{spec.name}-{uuid.uuid4().hex}"
-    read_csv_tagged(spark, spec, path).write.parquet(staging)
-    raw = number_lines(spark.read.parquet(staging))
-    batch = typed(raw, spec)
-    problems = batch_problems(store, spec, raw, batch)
+    """Write one table's CSV as a segment, check it and (if clean) publish it as an append."""
+    segment = store.new_segment_path(spec.name)
+    problems = batch_problems(store, spec, _write_typed(spark, store, spec, path, segment))
     if any(problems.values()):
-        _remove(spark, staging)
+        _remove(spark, segment)
         return TableOutcome(spec.name, FAILED, store.count(spec.name), problems)
-    rows = batch
-    if spec.surrogate_key:
-        start = _next_id(store, spec)
-        rows = rows.withColumn(spec.surrogate_key, F.col(LINE) + F.lit(start - 1))
-    seg = store.new_segment_path(spec.name)
-    rows.select(*[f.name for f in stored_schema(spec).fields]).write.parquet(seg)
-    store.commit_segment(spec.name, seg, append=True)
-    _remove(spark, staging)
+    store.commit_segment(spec.name, segment, append=True)
     return TableOutcome(spec.name, LOADED, store.count(spec.name))
 
 
